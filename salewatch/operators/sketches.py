@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), with
-an exact recount for groups small enough that the sketch's error would show.
+Distinct counts use theta sketches, which are exact for small groups and
+have a known relative error for large ones.
 Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at
 most ``counters`` candidates and their counts, under-counting any key by at
 most ``rows / (counters + 1)``; summing the per-partition summaries keeps
@@ -19,36 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct(
-    df: DataFrame,
-    by: Sequence[str],
-    col: str,
-    out: str,
-    rsd: float,
-    exact_below: int | None = None,
-) -> DataFrame:
-    """Estimated distinct ``col`` per group; exact for groups estimated under ``exact_below``.
+def approx_distinct(df: DataFrame, by: Sequence[str], col: str, out: str, lg_nominal: int = 14) -> DataFrame:
+    """Estimated distinct ``col`` per group from a theta sketch, in one pass.
 
-    The exact pass reads only rows of the small groups (a semi join on the
-    group keys, null-safe), so it stays cheap when groups are large.
+    A theta sketch with ``2**lg_nominal`` nominal entries counts exactly
+    until a group holds that many distinct values, and above that has a
+    relative standard error of about ``1 / sqrt(2**lg_nominal)`` (0.8% at 14,
+    0.4% at 16).  Sketches are built per partition and merged, so only
+    bounded sketch buffers are shuffled, never the distinct values.
     """
-    est = df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    if exact_below is None:
-        return est.select(*by, F.col("__est").cast("bigint").alias(out))
-    # Twice the threshold leaves room for the sketch error on groups near it.
-    small = est.where(F.col("__est") < F.lit(2 * exact_below)).select(
-        *[F.col(k).alias(f"__g_{k}") for k in by]
-    )
-    cond = [df[k].eqNullSafe(small[f"__g_{k}"]) for k in by]
-    exact = (
-        df.join(small, cond, "left_semi")
-        .groupBy(*by)
-        .agg(F.count_distinct(col).alias("__exact"))
-        .select(*[F.col(k).alias(f"__x_{k}") for k in by], "__exact")
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[f"__x_{k}"]) for k in by], "left")
-    value = F.coalesce(F.col("__exact"), F.col("__est"))
-    return joined.select(*[est[k] for k in by], value.cast("bigint").alias(out))
+    sketch = F.theta_sketch_agg(col, lg_nominal)
+    return df.groupBy(*by).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(out))
 
 
 def heavy_hitters(df: DataFrame, key: str, top: int, counters: int = 5000) -> DataFrame:

@@ -16,22 +16,25 @@ from salewatch.sources.tables import ShopTables
 def approx_distinct_customers_by_period(
     spark: SparkSession, tables: ShopTables | str, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Estimated distinct ordering customers per period (within 2%; exact under 1,000)."""
+    """Estimated distinct ordering customers per period.
+
+    Exact up to 65,536 customers per period; above that the relative standard
+    error is about 0.4%, so the 2% bound sits five standard errors out.
+    """
     t = ShopTables.resolve(spark, tables)
     return approx_distinct(
-        with_period(t.shop_orders, campaign),
-        ["timing"],
-        "customer_id",
-        "customers_estimate",
-        rsd=0.004,
-        exact_below=1000,
+        with_period(t.shop_orders, campaign), ["timing"], "customer_id", "customers_estimate", lg_nominal=16
     )
 
 
 def approx_distinct_customers_by_pincode(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
-    """Estimated distinct ordering customers per delivery postal code (within 5% or 2)."""
+    """Estimated distinct ordering customers per delivery postal code.
+
+    Exact up to 16,384 customers per code, about 0.8% relative standard error
+    above, well inside the 5% bound.
+    """
     t = ShopTables.resolve(spark, tables)
-    return approx_distinct(t.shop_orders, ["pincode"], "customer_id", "customers_estimate", rsd=0.01)
+    return approx_distinct(t.shop_orders, ["pincode"], "customer_id", "customers_estimate", lg_nominal=14)
 
 
 def approx_delay_percentiles(
