@@ -25,6 +25,10 @@ class Campaign:
         if len(self.labels) != 3 or len(set(self.labels)) != 3:
             raise ValueError("a campaign needs three distinct period labels")
 
+    def tag(self) -> str:
+        """A short name for the window, usable in folder names."""
+        return f"{self.first_day:%Y%m%d}-{self.last_day:%Y%m%d}-" + "-".join(self.labels)
+
     @property
     def before(self) -> str:
         return self.labels[0]
