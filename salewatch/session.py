@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 #   shuffle partitions and splits skewed join partitions (a bulk buyer, a
 #   best-selling product);
 # - a broadcast threshold keeps dimension tables (products, shoppers, the
-#   calendar) on the broadcast path only while they are small.
+#   calendar) on the broadcast path only while they are small;
+# - the streaming counters keep one state entry per order or customer id,
+#   which RocksDB holds on local disk instead of on the executor heap.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +20,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
