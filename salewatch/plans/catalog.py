@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from salewatch.plans import approx, baskets, customers, delivery, demographics, products, quality, returns, sales
+from salewatch.plans import approx, baskets, customers, delivery, demographics, geography, products, quality, returns, sales
+from salewatch.plans import summary
 
 Report = Callable[..., DataFrame]
 
@@ -86,6 +87,8 @@ EXTRA_REPORTS: dict[str, Report] = {
     "approx_distinct_customers_by_pincode": approx.approx_distinct_customers_by_pincode,
     "approx_delay_percentiles": approx.approx_delay_percentiles,
     "approx_top_late_pincodes": approx.approx_top_late_pincodes,
+    "city_region_rollup": geography.city_region_rollup,
+    "campaign_findings_summary": summary.campaign_findings_summary,
 }
 
 ALL_REPORTS: dict[str, Report] = {**CAMPAIGN_REPORTS, **EXTRA_REPORTS}
