@@ -55,8 +55,16 @@ def _micros(ts: str) -> F.Column:
     )
 
 
-def _start(changes: DataFrame, log: ChangeLog, to_changes, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
-    writer = changes.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
+def _start(
+    changes: DataFrame,
+    log: ChangeLog,
+    to_changes,
+    checkpoint: str,
+    trigger: dict | None,
+    name: str,
+    mode: str = "append",
+) -> StreamingQuery:
+    writer = changes.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
     return writer.foreachBatch(log.writer(to_changes)).start()
 
@@ -231,32 +239,6 @@ def new_customers_by_day(spark: SparkSession, output: str) -> DataFrame:
 # --- net sales with returns taking orders back ---------------------------------
 
 _ORDER, _RETURN = 1, 2
-_NET_STATE = "has_order boolean, returned boolean, timing string, cents long"
-_NET_CHANGES = "timing string, orders long, cents long"
-
-
-def _net_sale_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count an order in net sales once it is seen, and take it back once it is returned.
-
-    A return that arrives before its order keeps the order out from the
-    start; repeated orders and returns change nothing.
-    """
-    has_order, returned, timing, cents = state.get if state.exists else (False, False, None, 0)
-    counted_before = has_order and not returned
-    for batch in batches:
-        if not has_order:
-            placed = batch[batch["kind"] == _ORDER]
-            if len(placed):
-                has_order = True
-                timing = placed["timing"].iloc[0]
-                cents = int(placed["cents"].iloc[0])
-        if not returned and bool((batch["kind"] == _RETURN).any()):
-            returned = True
-    state.update((has_order, returned, timing, cents))
-    counted_now = has_order and not returned
-    if counted_now != counted_before:
-        sign = 1 if counted_now else -1
-        yield pd.DataFrame({"timing": [timing], "orders": [sign], "cents": [sign * cents]})
 
 
 def net_sales_log(output: str) -> ChangeLog:
@@ -274,8 +256,15 @@ def start_net_sales_by_period(
 ) -> StreamingQuery:
     """Net orders and sales per period; ``products`` is a fixed price lookup.
 
-    Orders and returns are merged into one event stream keyed by order id, so
-    the per-order state sees both whatever order they arrive in.
+    Orders and returns are merged into one event stream and aggregated per
+    order id, so the state sees both whatever order they arrive in.  Besides
+    the order's period and price, the state keeps the time of the micro-batch
+    that first brought the order, the one that first brought a return, and
+    the latest one that touched the id (``current_timestamp()`` is the batch
+    time, recorded in the offset log, so a re-run batch sees the same value).
+    From these each batch tells whether the order counted before it and
+    whether it counts now: it adds an order once it is seen, and takes it
+    back once a return arrives; a return that came first keeps it out.
     """
     prices = products.select("product_id", (F.col("price") * 100).cast("bigint").alias("cents"))
     placed = orders.join(prices, "product_id", "left").select(
@@ -290,18 +279,30 @@ def start_net_sales_by_period(
         F.lit(None).cast("string").alias("timing"),
         F.lit(0).cast("bigint").alias("cents"),
     )
-    changes = placed.unionByName(taken_back).groupBy("order_id").applyInPandasWithState(
-        _net_sale_changes,
-        outputStructType=_NET_CHANGES,
-        stateStructType=_NET_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    is_order = F.col("kind") == _ORDER
+    now = F.col("batch_at")
+    events = placed.unionByName(taken_back).withColumn("batch_at", F.current_timestamp())
+    per_order = events.groupBy("order_id").agg(
+        F.max(F.when(is_order, F.col("timing"))).alias("timing"),
+        F.max(F.when(is_order, F.col("cents"))).alias("cents"),
+        F.min(F.when(is_order, now)).alias("ordered_at"),
+        F.min(F.when(~is_order, now)).alias("returned_at"),
+        F.max(now).alias("seen_at"),
     )
 
     def to_changes(batch: DataFrame) -> DataFrame:
-        return batch.select("timing", F.col("orders").alias("net_orders"), "cents")
+        counts_now = F.col("ordered_at").isNotNull() & F.col("returned_at").isNull()
+        counted_before = (F.col("ordered_at") < F.col("seen_at")) & ~F.coalesce(
+            F.col("returned_at") < F.col("seen_at"), F.lit(False)
+        )
+        change = counts_now.cast("int") - counted_before.cast("int")
+        return (
+            batch.withColumn("change", change)
+            .where(F.col("change") != 0)
+            .select("timing", F.col("change").alias("net_orders"), (F.col("change") * F.col("cents")).alias("cents"))
+        )
 
-    return _start(changes, net_sales_log(output), to_changes, checkpoint, trigger, "net_sales_by_period")
+    return _start(per_order, net_sales_log(output), to_changes, checkpoint, trigger, "net_sales_by_period", "update")
 
 
 def net_sales_by_period(spark: SparkSession, output: str) -> DataFrame:
