@@ -50,25 +50,22 @@ def pin_zone(code: Column) -> Column:
 def _delivery_codes(t: ShopTables) -> DataFrame:
     """One row per distinct order with the code it rolls up under.
 
-    Only orders without a delivery code are joined to the customer table, so
-    the bulk of the feed never shuffles for that lookup.
+    Replayed order rows are identical copies, so ``distinct`` over the few
+    columns used here removes them with a hash aggregate that combines on the
+    map side.  Only orders without a delivery code are joined to the customer
+    table, so the bulk of the feed never shuffles for that lookup.
     """
-    orders = t.shop_orders.dropDuplicates(["order_id"]).select(
+    orders = t.shop_orders.select(
         "order_id",
         "customer_id",
         "product_id",
         clean_pincode(F.col("pincode")).alias("code"),
         is_late().alias("late"),
         F.col("actual_delivery_timestamp").isNotNull().alias("delivered"),
-    )
-    with_code = orders.where(F.col("code").isNotNull())
-    homes = t.shoppers.select("customer_id", clean_pincode(F.col("pincode")).alias("home_code"))
-    fallback = (
-        orders.where(F.col("code").isNull())
-        .drop("code")
-        .join(homes, "customer_id", "left")
-        .withColumnRenamed("home_code", "code")
-    )
+    ).distinct()
+    with_code = orders.where(F.col("code").isNotNull()).drop("customer_id")
+    homes = t.shoppers.select("customer_id", clean_pincode(F.col("pincode")).alias("code"))
+    fallback = orders.where(F.col("code").isNull()).drop("code").join(homes, "customer_id", "left").drop("customer_id")
     return with_code.unionByName(fallback)
 
 
