@@ -82,6 +82,7 @@ EXTRA_REPORTS: dict[str, Report] = {
     "return_rate_by_product_type": returns.return_rate_by_product_type,
     "return_rate_by_period": returns.return_rate_by_period,
     "return_lag_by_reason": returns.return_lag_by_reason,
+    "weekly_return_rate": returns.weekly_return_rate,
     "standardize_category_values": quality.standardize_category_values,
     "approx_distinct_customers_by_period": approx.approx_distinct_customers_by_period,
     "approx_distinct_customers_by_pincode": approx.approx_distinct_customers_by_pincode,
@@ -103,4 +104,5 @@ ORDERED_BY: dict[str, list[str]] = {
     "return_reason_share": ["timing"],
     "weekly_new_repeat": ["week_no"],
     "weekly_net_sales": ["week_no"],
+    "weekly_return_rate": ["week_no"],
 }

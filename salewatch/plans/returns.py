@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
 from salewatch.functions.columns import product_name, whole_days
 from salewatch.functions.numeric import cents, millions, round_ratio
+from salewatch.operators.calendar import daily_counts_on_calendar
 from salewatch.operators.delivery import is_late
 from salewatch.operators.ranking import top_n_with_ties
 from salewatch.operators.returns import return_counts, with_return_counts
 from salewatch.operators.shares import share_of_total
-from salewatch.plans._common import count_rows, with_period, with_returned_flag
+from salewatch.plans._common import count_rows, with_order_date, with_period, with_returned_flag
 from salewatch.sources.tables import ShopTables
 
 NO_LONGER_NEEDED = "No Longer Needed"
@@ -207,6 +208,32 @@ def return_rate_by_period(
     return _return_rate(per, "timing")
 
 
+def weekly_return_rate(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
+    """Share of order rows returned per Sunday-based calendar week; weeks without orders show 0 and no rate.
+
+    Orders are counted per day before they meet the calendar, so the outer
+    join is between two tables bounded by the number of days.  Comparing the
+    weeks after the sale with the sale weeks shows whether returns follow the
+    sale with a lag.
+    """
+    t = ShopTables.resolve(spark, tables)
+    flagged = with_order_date(with_returned_flag(t.shop_orders, t.order_returns))
+    daily = flagged.groupBy("order_date").agg(
+        count_rows("n"), F.count_if(F.col("returned")).alias("r")
+    )
+    placed = daily_counts_on_calendar(t.calendar_days, daily, "order_date")
+    weekly = placed.groupBy("week_no").agg(
+        F.sum(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("orders"),
+        F.sum(F.coalesce(F.col("r"), F.lit(0))).cast("bigint").alias("returned_orders"),
+    )
+    return weekly.select(
+        "week_no",
+        "orders",
+        "returned_orders",
+        round_ratio(F.col("returned_orders") * 100, "orders", 2).alias("return_rate_percentage"),
+    ).orderBy(F.col("week_no").asc_nulls_first())
+
+
 def return_lag_by_reason(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
     """Mean whole days from delivery to the return request, per reason."""
     t = ShopTables.resolve(spark, tables)
