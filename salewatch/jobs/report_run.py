@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,35 +43,42 @@ def _takes_campaign(report) -> bool:
     return "campaign" in inspect.signature(report).parameters
 
 
+def _write_report(spark: SparkSession, t: ShopTables, out: str, progress: str, name: str, campaign: Campaign) -> int:
+    done = _finished(spark, progress, name)
+    if done is not None:
+        return done
+    report = CAMPAIGN_REPORTS[name]
+    df = report(spark, t, campaign) if _takes_campaign(report) else report(spark, t)
+    target = os.path.join(out, name)
+    df.write.mode("overwrite").parquet(target)
+    rows = spark.read.parquet(target).count()
+    record = spark.createDataFrame([(name, rows)], _PROGRESS).coalesce(1)
+    record.write.mode("overwrite").json(os.path.join(progress, name))
+    return rows
+
+
 def campaign_report_run(
     spark: SparkSession,
     tables: ShopTables | str,
     out: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
     run_id: str | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
-    """Write the 33 campaign reports under ``out``; one result row per report with its row count.
+    """Write the campaign reports under ``out``; one result row per report with its row count.
 
     ``run_id`` names the run (by default the sale window, so the same window
     resumes and another window recomputes).  Sale dates and period labels
-    come from ``campaign``.  Reports run one after another; each is a
-    separate distributed job whose size is set by the tables, not the driver.
+    come from ``campaign``.  Up to ``parallel`` reports are submitted at once
+    from driver threads, so the small final stages of one report overlap with
+    the scans of others and the cluster stays busy; each report is its own
+    distributed job whose size is set by the tables, not the driver.
     """
     t = ShopTables.resolve(spark, tables)
     out = out or job_folder(spark, "campaign_reports", t.root or "frames")
     run_id = run_id or campaign.tag()
     progress = os.path.join(out, "_progress", run_id)
-    results = []
-    for name, report in CAMPAIGN_REPORTS.items():
-        done = _finished(spark, progress, name)
-        if done is not None:
-            results.append((name, done))
-            continue
-        df = report(spark, t, campaign) if _takes_campaign(report) else report(spark, t)
-        target = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(target)
-        rows = spark.read.parquet(target).count()
-        record = spark.createDataFrame([(name, rows)], _PROGRESS).coalesce(1)
-        record.write.mode("overwrite").json(os.path.join(progress, name))
-        results.append((name, rows))
-    return spark.createDataFrame(results, _PROGRESS)
+    names = list(CAMPAIGN_REPORTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda n: _write_report(spark, t, out, progress, n, campaign), names))
+    return spark.createDataFrame(list(zip(names, counts)), _PROGRESS)
