@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salewatch.llm import licenses, lines, packing, quality, sharding, warc
+from salewatch.llm import decontamination, licenses, lines, ngram_join, packing, phrases, quality, sharding, warc
 from salewatch.llm.staging import shared_folder
 
 
@@ -29,11 +29,27 @@ def web_archives(spark: SparkSession, tables: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_documents(_documents(spark, tables), size=3, percent=90)
+
+
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that documents hold or point to, with the best score of each."""
     return licenses.license_matches(_documents(spark, tables))
 
 
+def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents without the passages of 13 words and more that an earlier one has, as counts and a digest."""
+    kept = phrases.without_repeated_passages(_documents(spark, tables), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold which benchmark items, up to a fifth of the words edited."""
+    return decontamination.benchmark_matches(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, from a model that never sees the labels of the held-out fifth."""
     docs = _documents(spark, tables)
