@@ -201,7 +201,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     rare = staged(_rare_shingles(segments, percent), "rare-shingles")
     center = rare.groupBy("shingle").agg(F.min("doc").alias("a"))
     votes = rare.join(center, "shingle").where("a != doc").groupBy("doc", "a").agg(F.count("*").alias("votes"))
-    best = votes.groupBy("doc").agg(F.max_by("a", F.struct("votes", -F.col("a"))).alias("a"))
+    best = votes.groupBy("doc").agg(F.max_by("a", F.struct("votes", F.bitwise_not("a"))).alias("a"))
     links = staged(_linked(best.select("a", F.col("doc").alias("b")), segments, percent), "first-links")
     groups = staged(connected_components(links), "first-groups")
 

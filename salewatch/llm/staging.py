@@ -6,13 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salewatch.session import checkpoint_root
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name below ``spark.checkpoint.dir``, which every executor can reach."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder name in the shared checkpoint folder, which every executor can reach."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
