@@ -57,4 +57,4 @@ def cents(amount: Column | str) -> Column:
 
 def millions(amount: Column | str, precision: int = 22) -> Column:
     """A money amount divided by one million, rounded half away from zero to 2 places."""
-    return F.round(_col(amount) / F.lit(1_000_000), 2).cast(f"decimal({precision},2)")
+    return round_ratio(cents(amount), F.lit(100_000_000), 2, precision)

@@ -4,30 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
 from salewatch.session import checkpoint_root
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A folder for ``job`` run on ``source`` below the shared checkpoint folder.
+def job_folder(spark: SparkSession, job: str, source: str | None) -> str:
+    """A folder for ``job`` run on the tables in ``source``, below the shared checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder.  In local
-    mode, where the one machine is the whole cluster, a fresh temporary folder
-    stands in when none is configured.
+    Tables held in memory have no ``source`` to tell them apart, so their jobs need a folder of their own.
     """
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        root = tempfile.mkdtemp(prefix="salewatch-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    if source is None:
+        raise ValueError(f"name an output folder: {job} reads tables that come from no folder")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(root.removeprefix("file:"), "salewatch", job, tag)
+    return os.path.join(checkpoint_root(spark).removeprefix("file:"), "salewatch", job, tag)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

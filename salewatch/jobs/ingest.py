@@ -31,12 +31,12 @@ def return_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def _batches(feed: DataFrame, ts: str, after: str | None, batch_days: int) -> list[DataFrame]:
-    """Rows newer than ``after`` cut into spans of ``batch_days`` arrival days, oldest first.
+    """Rows from ``after`` on cut into spans of ``batch_days`` arrival days, oldest first.
 
     Only the distinct arrival days reach the driver; their number is bounded
     by the length of the feed, not by its rows.
     """
-    pending = feed if after is None else feed.where(F.col(ts) > F.lit(after).cast("timestamp_ntz"))
+    pending = feed if after is None else feed.where(F.col(ts) >= F.lit(after).cast("timestamp_ntz"))
     days = sorted(r[0] for r in pending.select(F.col(ts).cast("date")).distinct().collect() if r[0] is not None)
     batches = []
     i = 0
@@ -54,8 +54,8 @@ def _batches(feed: DataFrame, ts: str, after: str | None, batch_days: int) -> li
 def merge_order_feed(spark: SparkSession, feed: DataFrame, table_root: str, batch_days: int = 7) -> KeyedTable:
     """Merge the order feed into the order table, ``batch_days`` arrival days per batch.
 
-    Restarts continue after the greatest ``loaded_at`` already committed;
-    replaying rows that were merged before changes nothing.
+    Restarts continue from the greatest ``loaded_at`` already committed, so rows
+    that arrived at that very time aren't missed; merging a row again changes nothing.
     """
     table = order_table(spark, table_root)
     commit = table.last_commit()
@@ -71,23 +71,26 @@ def incremental_order_ingest(
 ) -> DataFrame:
     """Merge the order feed batch by batch in arrival order; one row per order_id results."""
     t = ShopTables.resolve(spark, tables)
-    root = table_root or job_folder(spark, "order_table", t.root or "frames")
+    root = table_root or job_folder(spark, "order_table", t.root)
     return merge_order_feed(spark, t.shop_orders, root, batch_days).read()
 
 
 def merge_return_feed(spark: SparkSession, feed: DataFrame, table_root: str, batch_days: int = 7) -> KeyedTable:
-    """Merge return requests by ``returned_at``; requests without it come last, every run.
+    """Merge return requests by ``returned_at``; requests without it come last.
 
-    Replacing a return by itself is a no-op, so re-merging the undated
-    requests on each run is safe.
+    Requests carry no arrival time: one filed long ago can be exported today, and a
+    stored one can be corrected.  So each run merges every request that differs from what is stored.
     """
     table = return_table(spark, table_root)
     commit = table.last_commit()
     batch = commit["batch"] + 1 if commit else 0
-    for rows in _batches(feed, "returned_at", commit["watermark"] if commit else None, batch_days):
+    new = feed.select(*table.schema.names)
+    if commit:
+        new = new.subtract(table.read())
+    for rows in _batches(new, "returned_at", None, batch_days):
         table.merge(batch, rows, "returned_at")
         batch += 1
-    table.merge(batch, feed.where(F.col("returned_at").isNull()))
+    table.merge(batch, new.where(F.col("returned_at").isNull()))
     return table
 
 
@@ -108,7 +111,7 @@ def return_feed_merge(
 ) -> DataFrame:
     """Merge return requests keyed by return_id and flag returns of unknown orders."""
     t = ShopTables.resolve(spark, tables)
-    root = table_root or job_folder(spark, "return_table", t.root or "frames")
+    root = table_root or job_folder(spark, "return_table", t.root)
     merged = merge_return_feed(spark, t.order_returns, root, batch_days).read()
     return with_known_order(merged, t.shop_orders)
 

@@ -8,29 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
+from salewatch.jobs._paths import job_folder
 from salewatch.plans.customers import order_facts
 from salewatch.plans.quality import split_invalid_orders
 from salewatch.sources.tables import ShopTables
 
 
 def write_order_facts(
-    spark: SparkSession, tables: ShopTables | str, out: str, campaign: Campaign = DEFAULT_CAMPAIGN
+    spark: SparkSession, tables: ShopTables | str, out: str | None = None, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """Write the enriched order table partitioned by order date; returns the written table.
+    """Write the enriched order table partitioned by order date; returns the written rows.
 
-    Partitions are replaced one order date at a time (dynamic overwrite), so
-    rerunning for new data rewrites only the days it holds.
+    ``tables`` must hold the full feed, as the customer type depends on all earlier
+    orders.  The whole table is replaced.
     """
-    facts = order_facts(spark, tables, campaign).withColumn(
-        "order_date", F.col("order_timestamp").cast("date")
-    )
-    (
-        facts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_date")
-        .parquet(out)
-    )
-    return spark.read.parquet(out)
+    t = ShopTables.resolve(spark, tables)
+    out = out or job_folder(spark, "order_facts", t.root)
+    facts = order_facts(spark, t, campaign)
+    dated = facts.withColumn("order_date", F.col("order_timestamp").cast("date"))
+    dated.repartition("order_date", F.pmod("order_id", F.lit(8))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("order_date").parquet(out)
+    return spark.read.schema(dated.schema).parquet(out).select(*facts.columns)
 
 
 def write_order_split(spark: SparkSession, tables: ShopTables | str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -39,3 +38,10 @@ def write_order_split(spark: SparkSession, tables: ShopTables | str, out: str) -
     clean.write.mode("overwrite").parquet(os.path.join(out, "clean"))
     quarantined.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "clean")), spark.read.parquet(os.path.join(out, "quarantine"))
+
+
+def quarantine_orders(spark: SparkSession, tables: ShopTables | str, out: str | None = None) -> DataFrame:
+    """Write both sides of the order feed and return the quarantined rows with their reasons."""
+    t = ShopTables.resolve(spark, tables)
+    _, quarantined = write_order_split(spark, t, out or job_folder(spark, "order_split", t.root))
+    return quarantined.select("order_id", "customer_id", "product_id", "order_timestamp", "reasons")

@@ -1,11 +1,9 @@
 """Compute every campaign report for one sale window and write each to its own output.
 
-Each report is written with Spark's overwrite mode: the file commit protocol
-keeps task files out of sight until the job commits and writes ``_SUCCESS``
-last, so a report's output appears whole or not at all, and a rerun replaces
-it instead of appending.  After a report is written, a one-row progress
-record (written through Spark) marks it done for that run id; restarting the
-same run skips finished reports, and a new run id recomputes every output.
+Each sale window has a folder, and each run of it a numbered folder in there.  A run
+that was stopped is taken up again: reports with Spark's ``_SUCCESS`` file are done.
+A finished run is never touched; the next one computes all reports anew.  So a
+failed run leaves the reports of the last finished one in place.
 """
 
 from __future__ import annotations
@@ -30,31 +28,35 @@ _PROGRESS = T.StructType(
 )
 
 
-def _finished(spark: SparkSession, progress: str, name: str) -> int | None:
-    """Rows written by ``name`` earlier in this run, or None when it has not finished."""
-    path = os.path.join(progress, name)
-    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
-        return None
-    rows = spark.read.schema(_PROGRESS).json(path).collect()
-    return rows[0]["rows_written"] if rows else None
+def _run_folder(window: str, number: int) -> str:
+    return os.path.join(window, f"run-{number:05d}")
+
+
+def _first_unfinished(spark: SparkSession, window: str) -> int:
+    number = 0
+    while path_exists(spark, os.path.join(_run_folder(window, number), "_finished", "_SUCCESS")):
+        number += 1
+    return number
+
+
+def finished_reports(spark: SparkSession, out: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> str | None:
+    """The folder with the reports of this window's last finished run, if there is one."""
+    window = os.path.join(out, campaign.tag())
+    number = _first_unfinished(spark, window)
+    return _run_folder(window, number - 1) if number else None
 
 
 def _takes_campaign(report) -> bool:
     return "campaign" in inspect.signature(report).parameters
 
 
-def _write_report(spark: SparkSession, t: ShopTables, out: str, progress: str, name: str, campaign: Campaign) -> int:
-    done = _finished(spark, progress, name)
-    if done is not None:
-        return done
-    report = CAMPAIGN_REPORTS[name]
-    df = report(spark, t, campaign) if _takes_campaign(report) else report(spark, t)
-    target = os.path.join(out, name)
-    df.write.mode("overwrite").parquet(target)
-    rows = spark.read.parquet(target).count()
-    record = spark.createDataFrame([(name, rows)], _PROGRESS).coalesce(1)
-    record.write.mode("overwrite").json(os.path.join(progress, name))
-    return rows
+def _write_report(spark: SparkSession, t: ShopTables, folder: str, name: str, campaign: Campaign) -> int:
+    target = os.path.join(folder, name)
+    if not path_exists(spark, os.path.join(target, "_SUCCESS")):
+        report = CAMPAIGN_REPORTS[name]
+        df = report(spark, t, campaign) if _takes_campaign(report) else report(spark, t)
+        df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).count()
 
 
 def campaign_report_run(
@@ -62,23 +64,20 @@ def campaign_report_run(
     tables: ShopTables | str,
     out: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
-    run_id: str | None = None,
     parallel: int = 4,
 ) -> DataFrame:
     """Write the campaign reports under ``out``; one result row per report with its row count.
 
-    ``run_id`` names the run (by default the sale window, so the same window
-    resumes and another window recomputes).  Sale dates and period labels
-    come from ``campaign``.  Up to ``parallel`` reports are submitted at once
-    from driver threads, so the small final stages of one report overlap with
-    the scans of others and the cluster stays busy; each report is its own
-    distributed job whose size is set by the tables, not the driver.
+    Sale dates and period labels come from ``campaign``.  Up to ``parallel`` reports are
+    submitted at once from driver threads, so the small final stages of one report overlap
+    with the scans of others.  :func:`finished_reports` tells where the outputs are.
     """
     t = ShopTables.resolve(spark, tables)
-    out = out or job_folder(spark, "campaign_reports", t.root or "frames")
-    run_id = run_id or campaign.tag()
-    progress = os.path.join(out, "_progress", run_id)
+    window = os.path.join(out or job_folder(spark, "campaign_reports", t.root), campaign.tag())
+    folder = _run_folder(window, _first_unfinished(spark, window))
     names = list(CAMPAIGN_REPORTS)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(lambda n: _write_report(spark, t, out, progress, n, campaign), names))
-    return spark.createDataFrame(list(zip(names, counts)), _PROGRESS)
+        counts = list(pool.map(lambda n: _write_report(spark, t, folder, n, campaign), names))
+    result = spark.createDataFrame(list(zip(names, counts)), _PROGRESS)
+    result.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "_finished"))
+    return result

@@ -5,15 +5,15 @@ that timestamp is a *new-customer* row and a later row a *repeat* row, so one
 customer can be both in the same group.  The obvious plan, a minimum over a
 window partitioned by customer, sends all rows of a bulk buyer to one task.
 Here the rows are first collapsed per (customer, group, timestamp), then per
-(customer, group) keeping the earliest slice with ``min_by``; only those
-summaries, a handful per customer, meet in a per-customer window.
+(customer, group) keeping the earliest slice with ``min_by``.  Each customer's
+minimum is then joined back, and Spark can split that join where one customer is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -60,8 +60,8 @@ def first_and_later(
         ]
     groups = slices.groupBy(key, *by).agg(*group_aggs)
 
-    first = F.min("__mn").over(Window.partitionBy(key))
-    groups = groups.withColumn("__first", first)
+    firsts = groups.groupBy(F.col(key).alias("__key")).agg(F.min("__mn").alias("__first"))
+    groups = groups.join(firsts, F.col(key).eqNullSafe(F.col("__key")))
     at_first = F.coalesce(F.col("__mn") == F.col("__first"), F.lit(False))
     at = F.col("__at")
     new_rows = F.when(at_first, at.getField("__n")).otherwise(F.lit(0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
 from salewatch.functions.columns import hours_between
 from salewatch.operators.delivery import is_late
-from salewatch.operators.sketches import approx_distinct, heavy_hitters
+from salewatch.operators.sketches import approx_distinct
 from salewatch.plans._common import count_rows, with_period
 from salewatch.sources.tables import ShopTables
 
@@ -59,12 +59,12 @@ def approx_delay_percentiles(
     )
 
 
-def approx_top_late_pincodes(
-    spark: SparkSession, tables: ShopTables | str, top: int = 20, counters: int = 5000
-) -> DataFrame:
-    """Approximately the delivery postal codes with most late orders, with estimated counts."""
+def approx_top_late_pincodes(spark: SparkSession, tables: ShopTables | str, top: int = 20) -> DataFrame:
+    """The delivery postal codes with most late orders.
+
+    There are few codes, so their exact counts cost less than a sketch.
+    """
     t = ShopTables.resolve(spark, tables)
-    late = t.shop_orders.where(is_late()).select("pincode")
-    return heavy_hitters(late, "pincode", top, counters).withColumnRenamed(
-        "estimate", "late_orders_estimate"
-    )
+    counts = t.shop_orders.where(is_late()).groupBy("pincode").agg(count_rows("late_orders_estimate"))
+    ranked = counts.orderBy(F.col("late_orders_estimate").desc(), F.col("pincode").asc_nulls_first())
+    return ranked.limit(top).select("pincode", F.col("late_orders_estimate").cast("bigint"))

@@ -55,6 +55,8 @@ CAMPAIGN_REPORTS: dict[str, Report] = {
 
 # Further reports on the same tables.
 EXTRA_REPORTS: dict[str, Report] = {
+    "order_value_by_payment_method": sales.order_value_by_payment_method,
+    "return_reasons_by_product_type": returns.return_reasons_by_product_type,
     "customer_spend_by_period": customers.customer_spend_by_period,
     "new_customer_retention": customers.new_customer_retention,
     "daily_orders_and_sales": sales.daily_orders_and_sales,

@@ -7,7 +7,7 @@ and each order row carries the count as a weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
@@ -253,3 +253,16 @@ def return_lag_by_reason(spark: SparkSession, tables: ShopTables | str) -> DataF
         F.col("returns").cast("bigint"),
         round_ratio("days", "returns", 2).alias("avg_days_to_return"),
     )
+
+
+def return_reasons_by_product_type(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
+    """Returns per product type and reason, with each reason's percent of the type's returns."""
+    t = ShopTables.resolve(spark, tables)
+    orders = t.shop_orders.join(t.products.select("product_id", "product_type"), "product_id")
+    pairs = t.order_returns.select("order_id", "return_reason").join(orders.select("order_id", "product_type"), "order_id")
+    counts = pairs.groupBy("product_type", "return_reason").agg(F.count("*").alias("return_orders"))
+    of_type = F.sum("return_orders").over(Window.partitionBy("product_type"))
+    return counts.select(
+        *["product_type", "return_reason", "return_orders"],
+        round_ratio(F.col("return_orders") * 100, of_type, 2).alias("percentage"),
+    )

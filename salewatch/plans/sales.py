@@ -301,3 +301,21 @@ def calendar_week_numbers(spark: SparkSession, tables: ShopTables | str) -> Data
     """Calendar rows with their parsed date and week number (shared by weekly reports)."""
     t = ShopTables.resolve(spark, tables)
     return calendar_weeks(t.calendar_days)
+
+
+def order_value_by_payment_method(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
+    """Net sales and mean order value per payment method, over orders that were never returned.
+
+    Orders of unknown products or without a price count as orders but not in the mean.
+    """
+    t = ShopTables.resolve(spark, tables)
+    returned = t.order_returns.select("order_id").distinct()
+    kept = t.shop_orders.join(returned, "order_id", "left_anti").groupBy("payment_method", "product_id")
+    priced = kept.agg(F.count("*").alias("n")).join(t.products.select("product_id", "price"), "product_id", "left")
+    per = priced.groupBy("payment_method").agg(
+        F.sum("n").alias("net_orders"),
+        F.coalesce(F.sum(F.col("price") * F.col("n")), F.lit(0)).cast("decimal(22,2)").alias("net_sales"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("n"))).alias("with_price"),
+    )
+    mean = round_ratio(cents("net_sales"), F.col("with_price") * 100, 2, 22)
+    return per.select("payment_method", "net_orders", "net_sales", mean.alias("mean_order_value"))

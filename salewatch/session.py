@@ -42,12 +42,10 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, streaming state and job outputs.
 
-    Streaming state, report-run progress and ingest state live below it, so
-    a restarted job on any machine finds them.  Raises when it is unset.
+    It is the one that the cluster names in ``spark.checkpoint.dir``.  Where none is
+    set, a folder in the SQL warehouse, which executors share too, takes its place.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    return folder
+    return folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"

@@ -21,6 +21,7 @@ import json
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +73,9 @@ class KeyedTable:
             return self._last
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         newest = commits.orderBy(F.col("batch").desc()).limit(1).collect()
         if not newest:

@@ -88,14 +88,3 @@ def test_top_late_pincodes_bounds(spark, tables_root, folder):
     for p, c in counts.items():
         if c > c20 + 0.002 * total:
             assert p in got
-
-
-def test_heavy_hitters_on_a_skewed_key(spark):
-    from salewatch.operators.sketches import heavy_hitters
-
-    # Made-up keys: one key holds a third of all rows, the rest are spread thin.
-    rows = [("hot",)] * 3000 + [(f"k{i % 2500}",) for i in range(6000)] + [(None,)] * 700
-    df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r.key: r.estimate for r in heavy_hitters(df, "key", 3, counters=200).collect()}
-    assert list(got)[:2] == ["hot", None] or set(list(got)[:2]) == {"hot", None}
-    assert 3000 - len(rows) / 201 <= got["hot"] <= 3000

@@ -6,6 +6,8 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+from decimal import Decimal
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,7 +25,7 @@ from salewatch.functions.columns import (
     sunday_week,
     whole_days,
 )
-from salewatch.functions.numeric import round_ratio
+from salewatch.functions.numeric import millions, round_ratio
 from salewatch.operators.baskets import type_pairs
 from salewatch.operators.customers import first_and_later
 from salewatch.operators.gaps import consecutive_gaps
@@ -189,3 +191,9 @@ def test_consecutive_gaps_match_a_plain_window(spark):
         stamps = sorted({ts for kk, ts in rows if kk == k and ts is not None})
         expected += [(k, b, a) for a, b in zip(stamps, stamps[1:])]
     assert got == sorted(expected)
+
+
+def test_millions_rounds_once(spark):
+    amounts = spark.createDataFrame([(Decimal("1004999.60"),), (Decimal("1005000.00"),)], "x decimal(22,2)")
+    found = [r[0] for r in amounts.select(millions("x")).collect()]
+    assert found == [Decimal("1.00"), Decimal("1.01")]

@@ -26,7 +26,7 @@ T = datetime(2024, 9, 10, 10, 0)
 def _order(oid, cust, prod, pin, late_hours):
     expected = T + timedelta(days=2)
     actual = None if late_hours is None else expected + timedelta(hours=late_hours)
-    return (oid, cust, prod, T, expected, actual, "UPI", "Ekart", pin, T)
+    return (oid, cust, prod, T, expected, actual, "UPI", "Quickcart", pin, T)
 
 
 def _tables(spark):

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salewatch.jobs import reference_sql
-from salewatch.jobs.ingest import incremental_order_ingest, merge_order_feed, return_feed_merge
-from salewatch.jobs.report_run import campaign_report_run
+from salewatch.jobs.ingest import incremental_order_ingest, merge_order_feed, merge_return_feed, return_feed_merge
+from salewatch.jobs.outputs import write_order_facts, write_order_split
+from salewatch.jobs.report_run import campaign_report_run, finished_reports
 from salewatch.jobs.tables import load_campaign_tables
 from salewatch.plans.catalog import CAMPAIGN_REPORTS
-from salewatch.sources.tables import SchemaMismatch, ShopTables, read_table
+from salewatch.plans.customers import order_facts
+from salewatch.sources.tables import SCHEMAS, SchemaMismatch, ShopTables, read_table
 
 from .compare import assert_same, duck_connection, duck_rows, spark_rows
 
@@ -89,24 +92,66 @@ def test_return_merge_matches_sql_and_replays(spark, odd, duck):
     assert_same(spark_rows(return_feed_merge(spark, odd, root, batch_days=5)), expected, None)
 
 
-def test_report_run_writes_every_report_and_resumes(spark, tables_root):
-    tables = os.path.join(tables_root, "sf0.001")
-    out = _fresh()
-    # A progress record left by an earlier, stopped run of the same window:
-    # that report counts as finished and is not recomputed.
-    from salewatch.campaign import DEFAULT_CAMPAIGN
-
-    marker = os.path.join(out, "_progress", DEFAULT_CAMPAIGN.tag(), "customer_gender_share")
-    spark.createDataFrame([("customer_gender_share", 12345)], "report_name string, rows_written bigint").write.json(
-        marker
-    )
+def _at(day: int) -> datetime:
+    return datetime(2024, 9, day, 12)
+
+
+def test_returns_exported_late_and_corrected_returns_arrive(spark):
+    schema = SCHEMAS["order_returns"]
+    root = os.path.join(_fresh(), "returns")
+    first = [(1, 10, "Defective", _at(5)), (2, 11, "Size Issue", _at(9))]
+    merge_return_feed(spark, spark.createDataFrame(first, schema), root)
+    later = [(1, 10, "Wrong Item", _at(5)), first[1], (3, 12, "Defective", _at(2)), (4, 13, None, None)]
+    stored = merge_return_feed(spark, spark.createDataFrame(later, schema), root).read()
+    assert sorted(map(tuple, stored.collect())) == sorted(later)
+
+
+def test_orders_that_arrive_at_the_last_merged_time_are_kept(spark, odd):
+    feed = ShopTables.resolve(spark, odd).shop_orders.dropDuplicates(["order_id"]).orderBy("order_id").limit(2)
+    feed = spark.createDataFrame([r | {"loaded_at": _at(5)} for r in map(lambda r: r.asDict(), feed.collect())], feed.schema)
+    root = os.path.join(_fresh(), "orders")
+    merge_order_feed(spark, feed.limit(1), root)
+    assert merge_order_feed(spark, feed, root).read().count() == 2
+
+
+def test_tables_in_memory_need_a_folder(spark, odd):
+    t = ShopTables.resolve(spark, odd)
+    frames = ShopTables(spark, frames={"order_returns": t.order_returns, "shop_orders": t.shop_orders})
+    with pytest.raises(ValueError, match="output folder"):
+        return_feed_merge(spark, frames)
+
+
+def test_written_order_facts_and_split_hold_every_row(spark, odd):
+    facts = order_facts(spark, odd)
+    out = os.path.join(_fresh(), "facts")
+    for _ in range(2):
+        written = write_order_facts(spark, odd, out)
+    assert_same(spark_rows(written), spark_rows(facts), None)
+    clean, quarantined = write_order_split(spark, odd, _fresh())
+    feed = ShopTables.resolve(spark, odd).shop_orders
+    both = clean.unionByName(quarantined.select(*clean.columns))
+    assert both.exceptAll(feed).isEmpty() and feed.exceptAll(both).isEmpty()
+
+
+def test_report_run_resumes_and_reruns(spark, tables_root, monkeypatch):
+    tables, out = os.path.join(tables_root, "sf0.001"), _fresh()
+    names = ["orders_by_period", "customer_gender_share"]
+    reports = {name: CAMPAIGN_REPORTS[name] for name in names}
+    calls = []
+
+    def failing(spark, tables):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        return reports["customer_gender_share"](spark, tables)
+
+    monkeypatch.setattr("salewatch.jobs.report_run.CAMPAIGN_REPORTS", reports | {"customer_gender_share": failing})
+    with pytest.raises(RuntimeError):
+        campaign_report_run(spark, tables, out, parallel=1)
+    assert finished_reports(spark, out) is None
     rows = {r.report_name: r.rows_written for r in campaign_report_run(spark, tables, out).collect()}
-    assert set(rows) == set(CAMPAIGN_REPORTS)
-    assert rows["customer_gender_share"] == 12345
-    for name in ["orders_by_period", "top_late_pincodes", "new_repeat_by_age"]:
-        assert rows[name] == CAMPAIGN_REPORTS[name](spark, tables).count()
-        assert spark.read.parquet(os.path.join(out, name)).count() == rows[name]
-    # A different run id recomputes everything and replaces the outputs.
-    again = {r.report_name: r.rows_written for r in campaign_report_run(spark, tables, out, run_id="second").collect()}
-    assert again["orders_by_period"] == rows["orders_by_period"]
-    assert again["customer_gender_share"] == spark.read.parquet(os.path.join(out, "customer_gender_share")).count()
+    assert rows == {name: reports[name](spark, tables).count() for name in names}
+    folder = finished_reports(spark, out)
+    assert spark.read.parquet(os.path.join(folder, names[0])).count() == rows[names[0]]
+    campaign_report_run(spark, tables, out)
+    assert len(calls) == 3 and finished_reports(spark, out) != folder  # a finished run is computed anew

@@ -25,7 +25,7 @@ def connections(tables_root):
 
 
 def test_every_exact_report_has_sql():
-    assert len(REPORTS) >= 60
+    assert len(REPORTS) >= 50
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

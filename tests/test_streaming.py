@@ -22,7 +22,7 @@ from salewatch.sources.tables import SCHEMAS
 T0 = datetime(2024, 9, 8, 23, 30)
 
 
-def _order(oid, cust, prod, ts, late_by=None, partner="Ekart", loaded=None):
+def _order(oid, cust, prod, ts, late_by=None, partner="Quickcart", loaded=None):
     expected = (ts or T0) + timedelta(days=3)
     actual = None if late_by is None else expected + timedelta(hours=late_by)
     return (oid, cust, prod, ts, expected, actual, "UPI", partner, "560001", loaded or (ts or T0))
