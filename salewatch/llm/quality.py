@@ -172,7 +172,7 @@ def _map_features(docs: DataFrame, kept: list[str], model: AdditiveModel | None)
             own = {name: batch.column(name) for name in kept}
             yield pa.RecordBatch.from_pydict(own | new)
 
-    rows = docs.select(*kept, "text")
+    rows = docs.select(*kept, *[c for c in ["text"] if c not in kept])
     types = [f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in kept]
     return rows.mapInArrow(run, ", ".join([*types, "features array<double>" if model is None else "score double"]))
 
