@@ -80,7 +80,8 @@ def _file_windows(window: int):
 def _find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows that an earlier document has, from rows sorted by anchor and document.
 
-    Of an anchor that may go on in another partition, every window is returned as ``OPEN``.
+    Of an anchor that may go on in another partition, the first document's windows are also
+    returned as ``OPEN``, since an earlier partition may have them.
     """
 
     def found(state: int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -104,11 +105,12 @@ def _find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(len(doc)), sizes)
         place = at[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         key = mix(anchor.view(np.uint64)[row] + short)
-        if is_open:
-            yield found(OPEN, doc=doc[row], first=place, count=np.ones(len(row)), mark=short, key=key.view(np.int64))
-            return
         _, first, which = np.unique(key, return_index=True, return_inverse=True)
         owner = doc[row[first]][which]
+        if is_open:
+            head = np.flatnonzero(doc[row] == owner)
+            columns = {"doc": doc[row[head]], "first": place[head], "mark": short[head], "key": key[head].view(np.int64)}
+            yield found(OPEN, count=np.ones(len(head)), **columns)
         late = np.flatnonzero(doc[row] > owner)
         if not len(late):
             return
@@ -147,7 +149,7 @@ def _cut_passages(window: int):
         for batch in text_slices(batches, "text"):
             words = split_words(batch.column("text"))
             hashes, bounds = words.windows(window)
-            _, numbers = np.unique(words.hashes, return_inverse=True)
+            numbers = words.hashes >> np.uint64(32)  # the automaton takes symbols of 32 bits
             docs = pc.fill_null(batch.column("doc_id"), LEAST).to_pylist()
             passages: dict[tuple[int, ...], int] = {}
             for i, marks in enumerate(batch.column("passages").to_pylist()):
@@ -159,18 +161,26 @@ def _cut_passages(window: int):
                         key = tuple(numbers[a : a + mark["count"] + window - 1].tolist())
                         passages[key] = min(mark["owner"], passages.get(key, mark["owner"]))
             automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+            known = np.zeros(1 << 20, bool)
             for key, owner in passages.items():
                 automaton.add_word(key, (len(key), owner))
+                known[np.array(key) & (len(known) - 1)] = True
             automaton.make_automaton()
+            known = known[numbers & np.uint64(len(known) - 1)]
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 own = (text or "").encode().split()  # bytes split at the same blanks
                 covered = np.zeros(len(own) + 1, np.int64)
-                if passages:
-                    for end, (length, owner) in automaton.iter(tuple(numbers[words.bounds[i] : words.bounds[i + 1]].tolist())):
+                # passages lie in runs of words that all occur in passages
+                edges = np.diff(np.concatenate([[0], known[words.bounds[i] : words.bounds[i + 1]], [0]]).astype(np.int8))
+                for a, b in zip(np.flatnonzero(edges > 0).tolist(), np.flatnonzero(edges < 0).tolist()):
+                    if b - a < window:
+                        continue
+                    stretch = tuple(numbers[words.bounds[i] + a : words.bounds[i] + b].tolist())
+                    for end, (length, owner) in automaton.iter(stretch) if passages else ():
                         if owner < docs[i]:
-                            covered[end + 1 - length] += 1
-                            covered[end + 1] -= 1
+                            covered[a + end + 1 - length] += 1
+                            covered[a + end + 1] -= 1
                 keep = np.cumsum(covered)[:-1] == 0
                 kept = b" ".join(compress(own, keep.tolist())).decode()
                 rows.append((batch.column("doc_id")[i].as_py(), kept, len(own), len(own) - int(keep.sum())))
