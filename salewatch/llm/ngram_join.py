@@ -32,13 +32,12 @@ LEAST = -(2**63)
 CLASS_RATIO = 1.4
 #: Fragments in which the overlaps of a pair are counted.
 COUNTED_FRAGMENTS = 8
+#: Stands for a fragment of sets that are compared in any case.
+SURE = 0
 #: Ids that may be broadcast to select texts (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
-_SETS = pa.schema(
-    [("doc", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("k1", pa.int64()), ("k2", pa.int64())]
-    + [("sure", pa.bool_()), ("fragments", pa.list_(pa.int64()))]
-)
+_SETS = pa.schema([(name, pa.int64()) for name in ("doc", "doc_id", "n", "k1", "k2")])
 
 
 def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
@@ -74,8 +73,11 @@ def _layout(size_class: int, percent: int) -> tuple[int, np.ndarray]:
     differ = 2 * largest * (100 - percent) // (100 + percent)
     if not differ:
         return 0, np.zeros(0, np.uint64)  # only equal sets can link
-    spare = 1 + math.ceil(1.5 * (differ + 1) * math.exp(-largest / CLASS_RATIO / (differ + 1)))
-    n = differ + 1 + spare
+    n = differ + 1
+    for _ in range(5):  # the smallest sets leave this many fragments empty, and rarely three deviations more
+        empty = n * math.exp(-largest / CLASS_RATIO / n)
+        spare = 1 + math.ceil(empty + 3 * math.sqrt(empty))
+        n = differ + 1 + spare
     return spare, np.array([(i << 64) // n for i in range(n)], np.uint64)
 
 
@@ -84,7 +86,8 @@ def _fragments(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     n = len(hashes)
     found, sure = [], False
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-    for size_class in sorted(set(np.searchsorted(_classes(), [n, n * 100 // percent]).tolist())):
+    low, high = np.searchsorted(_classes(), [n, n * 100 // percent]).tolist()
+    for size_class in range(low, high + 1):
         spare, begins = _layout(size_class, percent)
         if len(begins):
             a = np.searchsorted(hashes, begins)
@@ -95,17 +98,36 @@ def _fragments(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
     return np.concatenate(found) if found else np.zeros(0, np.uint64), sure
 
 
-def _describe(size: int, percent: int):
+def _key(hashes: np.ndarray, salt: int = 1) -> int:
+    return int(mix(hashes + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _describe(size: int):
+    """The size of each text's set and two hashes that tell different sets apart."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            rows = []
-            for doc, doc_id, hashes in zip(
-                batch.column("doc").to_pylist(), batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), size)
-            ):
-                k1, k2 = (mix(hashes + np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64) for salt in (1, 2))
-                fragments, sure = _fragments(hashes, percent) if len(hashes) else (np.zeros(0, np.uint64), False)
-                rows.append((doc, doc_id, len(hashes), k1, k2, sure, fragments.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SETS)], schema=_SETS)
+            sets = shingle_sets(batch.column("text"), size)
+            columns = [[len(x) for x in sets], [_key(x) for x in sets], [_key(x, 2) for x in sets]]
+            arrays = [batch.column("doc"), batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=_SETS)
+
+    return run
+
+
+def _cut(size: int, percent: int):
+    """The fragments of each text's set.  A set with too many empty ones gets ``SURE`` too."""
+    schema = pa.schema([("k1", pa.int64()), ("fragments", pa.list_(pa.int64()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            keys, fragments = [], []
+            for hashes in shingle_sets(batch.column("text"), size):
+                if len(hashes):
+                    found, sure = _fragments(hashes, percent)
+                    keys.append(_key(hashes))
+                    fragments.append(np.append(found.view(np.int64), SURE) if sure else found.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(fragments, schema[1].type)], schema=schema)
 
     return run
 
@@ -113,17 +135,25 @@ def _describe(size: int, percent: int):
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets that share a fragment with a different set, from rows sorted by fragment and set.
 
-    A fragment at the edge of a batch counts as shared: this step only has to lose none.
+    The first and last fragment of a partition count as shared, as they may go on in another one.
     """
+    fragment = k1 = np.zeros(0, np.int64)
+    edge = True
     for batch in batches:
-        if not batch.num_rows:
+        # the last row so far stands for its fragment; it is met again by the next batch
+        fragment = np.append(fragment[-1:], batch.column("fragment").to_numpy())
+        k1 = np.append(k1[-1:], batch.column("k1").to_numpy())
+        if not len(k1):
             continue
-        fragment, k1 = (batch.column(c).to_numpy() for c in ("fragment", "k1"))
-        starts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
-        ends = np.append(starts[1:], len(fragment))
-        several = k1[starts] != k1[ends - 1]
-        several[[0, -1]] = True
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(k1[np.repeat(several, ends - starts)]))], ["k1"])
+        same = (fragment[1:] == fragment[:-1]) & (k1[1:] != k1[:-1])
+        hit = np.append(same, False) | np.append(False, same) | (fragment == SURE)
+        # equal sets lie side by side, so the neighbours of a fragment's sets tell whether it has several
+        if edge:
+            hit |= fragment == fragment[0]
+            edge = False
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(k1[hit]))], ["k1"])
+    if len(k1):
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(k1[fragment == fragment[-1]]))], ["k1"])
 
 
 def _segments(size: int):
@@ -135,7 +165,7 @@ def _segments(size: int):
             rows = []
             sets = shingle_sets(batch.column("text"), size)
             for doc, k1, hashes in zip(batch.column("doc").to_pylist(), batch.column("k1").to_pylist(), sets):
-                if mix(hashes + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64) != k1:
+                if _key(hashes) != k1:
                     continue  # another row with the same id
                 cuts = np.searchsorted(hashes, [np.uint64((i << 64) // COUNTED_FRAGMENTS) for i in range(1, COUNTED_FRAGMENTS)])
                 parts = np.split(hashes.view(np.int64), cuts)
@@ -183,16 +213,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     words; texts without words are linked with nothing.  A null id counts as the smallest.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(LEAST)).cast("long").alias("doc"), F.col("doc_id").cast("long"), "text")
-    schema = "doc long, doc_id long, n long, k1 long, k2 long, sure boolean, fragments array<long>"
-    sets = staged(rows.mapInArrow(_describe(size, percent), schema), "shingle-sets")
-    kinds = sets.where("n > 0").groupBy("k1", "k2", "n").agg(F.min("doc").alias("first"), F.max("sure").alias("sure"))
+    schema = ", ".join(f"{name} long" for name in _SETS.names)
+    sets = staged(rows.mapInArrow(_describe(size), schema), "shingle-sets")
+    kinds = sets.where("n > 0").groupBy("k1", "k2", "n").agg(F.min("doc").alias("first"))
     kinds = staged(kinds, "set-kinds")
 
-    fragments = sets.select("k1", F.explode("fragments").alias("fragment"))
-    ranged = fragments.repartitionByRange("fragment", "k1").sortWithinPartitions("fragment", "k1")
-    candidates = ranged.select("fragment", "k1").mapInArrow(_shared, "k1 long").distinct()
-    chosen = kinds.where("not sure").join(candidates, "k1", "left_semi").unionByName(kinds.where("sure"))
-    chosen = staged(chosen.select(F.col("first").alias("doc"), "k1"), "candidates")
+    cut = rows.select("text").mapInArrow(_cut(size, percent), "k1 long, fragments array<long>")
+    fragments = cut.select("k1", F.explode("fragments").alias("fragment"))
+    ranged = fragments.repartitionByRange("fragment", "k1")
+    shared = ranged.sortWithinPartitions("fragment", "k1").select("fragment", "k1").mapInArrow(_shared, "k1 long")
+    chosen = kinds.join(shared.distinct(), "k1", "left_semi").select(F.col("first").alias("doc"), "k1")
+    chosen = staged(chosen, "candidates")
     few = chosen.count() <= BROADCAST_IDS
     texts = rows.select("doc", "text").join(F.broadcast(chosen) if few else chosen, "doc")
     segments = texts.mapInArrow(_segments(size), "doc long, n long, fragment int, shingles array<long>")
