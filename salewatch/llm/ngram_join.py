@@ -182,7 +182,8 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     one = segments.select(F.col("doc").alias("a"), F.col("n").alias("na"), "fragment", F.col("shingles").alias("sa"))
     two = segments.select(F.col("doc").alias("b"), F.col("n").alias("nb"), "fragment", F.col("shingles").alias("sb"))
     met = pairs.join(one, "a").join(two, ["b", "fragment"])
-    counted = met.select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("both"))
+    counted = met.select("a", "b", "na", "nb", "fragment", F.size(F.array_intersect("sa", "sb")).alias("both"))
+    counted = counted.distinct()  # repeated rows of a document count once
     overlap = counted.groupBy("a", "b", "na", "nb").agg(F.sum("both").alias("both"))
     return overlap.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
@@ -195,7 +196,7 @@ def _rare_shingles(segments: DataFrame, percent: int) -> DataFrame:
     rows = segments.select("doc", "n", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     known = rows.join(counts, "shingle").groupBy("doc", "n").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("known")
+        F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("known")
     )
     # of n shingles, ceil(n * percent / 100) are in any similar set
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
