@@ -26,6 +26,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DROPPED, OPEN, SUMMARY = 0, 1, 2
 
 _KEPT = T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long")
+_KEPT_ARROW = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
+#: Texts that are Python strings at the same time.
+ROWS_AT_ONCE = 256
 
 _FOUND = "state int, h1 long, h2 long, doc long, row_key long, position int, docs long"
 _NAMES = [field.split()[0] for field in _FOUND.split(", ")]
@@ -156,17 +159,23 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     return dropped.groupBy("doc", "row_key").agg(_bitmap(F.collect_list("position")).alias("bitmap"))
 
 
-@F.pandas_udf(_KEPT)
-def _kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.DataFrame:
-    rows = []
-    for value, packed in zip(text, bitmap):
-        lines = value.split("\n")
-        n = len(lines)
-        if packed is not None:
+@F.arrow_udf(_KEPT)
+def _kept_lines(text: pa.Array, bitmap: pa.Array) -> pa.Array:
+    """The lines that ``bitmap`` keeps, joined again, and their counts; null where there is no bitmap."""
+    parts = []
+    for at in range(0, len(text), ROWS_AT_ONCE):
+        rows = []
+        for value, packed in zip(text[at : at + ROWS_AT_ONCE].to_pylist(), bitmap[at : at + ROWS_AT_ONCE].to_pylist()):
+            if packed is None:
+                rows.append(None)
+                continue
+            lines = value.split("\n")
+            n = len(lines)
             bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))[:n]
             lines = [line for i, line in enumerate(lines) if i >= len(bits) or bits[i]]
-        rows.append(("\n".join(lines), n, n - len(lines)))
-    return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+            rows.append({"text": "\n".join(lines), "n_lines": n, "n_dropped": n - len(lines)})
+        parts.append(pa.array(rows, _KEPT_ARROW))
+    return pa.concat_arrays(parts) if parts else pa.array([], _KEPT_ARROW)
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -179,7 +188,14 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
     keyed = docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64("doc_id", "text"))
     own = F.coalesce(F.col("doc_id"), F.lit(-(2**63))) == F.col("_doc")
     joined = keyed.join(bitmaps, own & (F.col("_row") == F.col("_key")), "left")
-    kept = joined.withColumn("_kept", _kept_lines(F.coalesce(F.col("text"), F.lit("")), F.col("bitmap")))
+    # texts that lose nothing stay out of Python
+    text = F.coalesce(F.col("text"), F.lit(""))
+    kept = joined.withColumn("_kept", _kept_lines(F.when(F.col("bitmap").isNotNull(), text), F.col("bitmap")))
+    n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     own_columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    texts = [F.col("_kept.text") if c == "text" else F.col(c) for c in own_columns]
-    return kept.select(*texts, "_kept.n_lines", "_kept.n_dropped")
+    texts = [F.coalesce("_kept.text", text).alias(c) if c == "text" else F.col(c) for c in own_columns]
+    return kept.select(
+        *texts,
+        F.coalesce("_kept.n_lines", n_lines.cast("long")).alias("n_lines"),
+        F.coalesce("_kept.n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
+    )
