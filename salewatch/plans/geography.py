@@ -79,23 +79,29 @@ def city_region_rollup(spark: SparkSession, tables: ShopTables | str) -> DataFra
     """
     t = ShopTables.resolve(spark, tables)
     prices = t.products.select("product_id", "price")
-    rows = (
+    # totals per postal code first: the rollup copies each of its input rows once per level
+    per_code = (
         _delivery_codes(t)
         .join(prices, "product_id", "left")
-        .select(
-            pin_zone(F.col("code")).alias("zone"),
-            F.coalesce(F.substring("code", 1, 3), F.lit(UNKNOWN)).alias("district"),
-            F.coalesce(F.col("code"), F.lit(UNKNOWN)).alias("pincode"),
-            "price",
-            "late",
-            "delivered",
+        .groupBy("code")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("price").alias("sales"),
+            F.count_if(F.col("delivered")).alias("delivered_orders"),
+            F.count_if(F.col("late")).alias("late_orders"),
         )
     )
+    rows = per_code.select(
+        pin_zone(F.col("code")).alias("zone"),
+        F.coalesce(F.substring("code", 1, 3), F.lit(UNKNOWN)).alias("district"),
+        F.coalesce(F.col("code"), F.lit(UNKNOWN)).alias("pincode"),
+        *["orders", "sales", "delivered_orders", "late_orders"],
+    )
     rolled = rows.rollup("zone", "district", "pincode").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY).alias("sales"),
-        F.count_if(F.col("delivered")).alias("delivered_orders"),
-        F.count_if(F.col("late")).alias("late_orders"),
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY).alias("sales"),
+        F.sum("delivered_orders").alias("delivered_orders"),
+        F.sum("late_orders").alias("late_orders"),
         F.grouping_id().alias("gid"),
     )
     level = (

@@ -94,15 +94,18 @@ def orphan_reference_counts(spark: SparkSession, tables: ShopTables | str) -> Da
     t = ShopTables.resolve(spark, tables)
     parts = []
     for name, table, col, target, target_col in REFERENCES:
-        referring = t.table(table).select(F.col(col).alias("__k")).where(F.col("__k").isNotNull())
+        # one row per key before the join, so a frequent key costs no more than a rare one
+        referring = (
+            t.table(table).groupBy(F.col(col).alias("__k")).agg(count_rows("__n")).where(F.col("__k").isNotNull())
+        )
         keys = t.table(target).select(F.col(target_col).alias("__k")).distinct().withColumn(
             "__hit", F.lit(True)
         )
         parts.append(
             referring.join(keys, "__k", "left").agg(
                 F.lit(name).alias("reference"),
-                count_rows("rows_checked"),
-                F.count_if(F.col("__hit").isNull()).alias("rows_unmatched"),
+                F.coalesce(F.sum("__n"), F.lit(0)).alias("rows_checked"),
+                F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).alias("rows_unmatched"),
             )
         )
     out = parts[0]
