@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salewatch.llm.staging import staged
-from salewatch.llm.words import mix, split_words, text_slices
+from salewatch.llm.words import split_words, text_slices
 
 ANCHOR = 5
 LEAST = -(2**63)
@@ -36,7 +36,7 @@ CLOSED, OPEN = 0, 1
 _FILED = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("windows", pa.binary())])
 _FOUND = pa.schema(
     [("state", pa.int32()), ("doc", pa.int64()), ("first", pa.int32()), ("count", pa.int32())]
-    + [("owner", pa.int64()), ("mark", pa.int64()), ("key", pa.int64())]
+    + [("owner", pa.int64()), ("mark", pa.int64())]
 )
 
 
@@ -46,7 +46,7 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 def _file_windows(window: int):
-    """Rows of neighbouring windows that share an anchor hash, with 32 bits of each window's hash."""
+    """Rows of neighbouring windows that share an anchor hash, with each window's own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -65,10 +65,9 @@ def _file_windows(window: int):
             new[1:] = anchor[1:] != anchor[:-1]
             new[bounds[:-1][counts > 0]] = True
             starts = np.flatnonzero(new)
-            offsets = np.append(starts, len(hashes)).astype(np.int32) * 4
-            short = (hashes >> np.uint64(32)).astype("<u4")
+            offsets = np.append(starts, len(hashes)).astype(np.int32) * 8
             windows = pa.Array.from_buffers(
-                pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(short)]
+                pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(hashes.astype("<i8"))]
             )
             doc = np.repeat(batch.column("doc").to_numpy(zero_copy_only=False), counts)
             columns = [anchor[starts].view(np.int64), doc[starts], place[starts].astype(np.int32)]
@@ -100,16 +99,15 @@ def _find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return
             rows, anchor, doc, at = rows.filter(pa.array(keep)), anchor[keep], doc[keep], at[keep]
         windows = rows.column("windows")
-        sizes = pc.binary_length(windows).to_numpy() // 4
-        short = np.frombuffer(b"".join(x for x in windows.to_pylist()), "<u4")
+        sizes = pc.binary_length(windows).to_numpy() // 8
+        mark = np.frombuffer(b"".join(windows.to_pylist()), "<i8")
         row = np.repeat(np.arange(len(doc)), sizes)
         place = at[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        key = mix(anchor.view(np.uint64)[row] + short)
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        _, first, which = np.unique(mark, return_index=True, return_inverse=True)
         owner = doc[row[first]][which]
         if is_open:
             head = np.flatnonzero(doc[row] == owner)
-            columns = {"doc": doc[row[head]], "first": place[head], "mark": short[head], "key": key[head].view(np.int64)}
+            columns = {"doc": doc[row[head]], "first": place[head], "mark": mark[head]}
             yield found(OPEN, count=np.ones(len(head)), **columns)
         late = np.flatnonzero(doc[row] > owner)
         if not len(late):
@@ -118,7 +116,7 @@ def _find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = late[runs]
         count = np.diff(np.append(runs, len(late)))
         owners = np.maximum.reduceat(owner[late], runs)
-        yield found(CLOSED, doc=doc[row[begin]], first=place[begin], count=count, owner=owners, mark=short[begin])
+        yield found(CLOSED, doc=doc[row[begin]], first=place[begin], count=count, owner=owners, mark=mark[begin])
 
     held: list[pa.RecordBatch] = []  # the last anchor's rows; a partition bounds them
     opening = True
@@ -149,6 +147,7 @@ def _cut_passages(window: int):
         for batch in text_slices(batches, "text"):
             words = split_words(batch.column("text"))
             hashes, bounds = words.windows(window)
+            hashes = hashes.view(np.int64)
             numbers = words.hashes >> np.uint64(32)  # the automaton takes symbols of 32 bits
             docs = pc.fill_null(batch.column("doc_id"), LEAST).to_pylist()
             passages: dict[tuple[int, ...], int] = {}
@@ -156,7 +155,7 @@ def _cut_passages(window: int):
                 for mark in marks or ():
                     at = bounds[i] + mark["first"]
                     # another row may have the same id but another text
-                    if at < bounds[i + 1] and int(hashes[at]) >> 32 == mark["mark"]:
+                    if at < bounds[i + 1] and hashes[at] == mark["mark"]:
                         a = words.bounds[i] + mark["first"]
                         key = tuple(numbers[a : a + mark["count"] + window - 1].tolist())
                         passages[key] = min(mark["owner"], passages.get(key, mark["owner"]))
@@ -202,8 +201,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     ranged = filed.repartitionByRange("anchor", "doc").sortWithinPartitions("anchor", "doc")
     marks = staged(ranged.mapInArrow(_find_first, _ddl(_FOUND)), "passage-marks")
     still_open = marks.where(F.col("state") == OPEN).drop("owner")
-    owners = still_open.groupBy("key").agg(F.min("doc").alias("owner"), F.max("doc").alias("_last")).where("owner < _last")
-    settled = still_open.join(owners, "key").where(F.col("doc") > F.col("owner"))
+    owners = still_open.groupBy("mark").agg(F.min("doc").alias("owner"), F.max("doc").alias("_last")).where("owner < _last")
+    settled = still_open.join(owners, "mark").where(F.col("doc") > F.col("owner"))
     columns = ["doc", "first", "count", "owner", "mark"]
     late = marks.where(F.col("state") == CLOSED).select(*columns).unionByName(settled.select(*columns))
     passages = late.groupBy("doc").agg(F.collect_list(F.struct(*columns[1:])).alias("passages"))

@@ -76,6 +76,14 @@ def test_repeated_passages(docs, nothing, texts):
     assert phrases.without_repeated_passages(nothing).count() == 0
 
 
+def test_passages_that_agree_in_half_of_their_hash_are_kept(spark):
+    # 13 words each, found by trial: they share their anchor and the upper 32 bits of their hash
+    one = "na fen lol kus sol na gen mol gir nol pir tus dir"
+    two = "na fen lol kus sol fen pol mus fen ga kir kus kus"
+    found = phrases.without_repeated_passages(spark.createDataFrame([(1, one), (2, two), (3, one)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: one, 2: two, 3: ""}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(docs, nothing, texts, size, percent):
     sets = []
