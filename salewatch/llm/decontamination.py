@@ -9,6 +9,9 @@ step and goes on to the next word or stays, as a random bit for that step and
 word says.  Sequences a few edits apart give embeddings that differ in few
 places, so samples of a few places find them as equal keys.  Repeated walks and
 samples bring the recall to the target, and the exact edit distance decides.
+
+The longer two sequences are, the further their walks drift apart.  Long items are therefore
+searched for in pieces: at least one piece has no more than its share of the edits.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +36,8 @@ MIN_WORDS = 5
 #: Items that are searched for in one pass over the documents; more take more passes.
 BLOCK_ITEMS = 20_000
 SAMPLED = 3
-
-
-def _repeats(recall: float, agreement: float = 0.6) -> int:
-    """Walks needed so that pairs whose embeddings agree in this share of places are found."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement**SAMPLED))
+#: Longer items are cut into pieces of this many words at most.
+PIECE_WORDS = 30
 
 
 def _words(text: pa.Array) -> Words:
@@ -65,6 +66,37 @@ def _embed(words: np.ndarray, walks: int) -> np.ndarray:
     return key
 
 
+def _allowed(size: int, similarity: float) -> int:
+    return int((1 - similarity) * size + 1e-9)
+
+
+@lru_cache(maxsize=None)
+def _walks(size: int, allowed: int, recall: float) -> int:
+    """Walks that find this share of random sequences of ``size`` words with ``allowed`` edits, for each kind of edit."""
+    rng = np.random.default_rng(size)
+    trials = math.ceil(20 / (1 - recall))
+    most = 1
+    for kind in ("replaced", "inserted", "deleted") if allowed else ():
+        one = rng.integers(1, 1 << 62, (trials, size + allowed), np.uint64)
+        new = rng.integers(1, 1 << 62, (trials, allowed), np.uint64)
+        two = np.empty((trials, size), np.uint64)
+        for i in range(trials):
+            at = rng.choice(size, allowed, replace=False)
+            if kind == "replaced":
+                two[i] = one[i, :size]
+                two[i, at] = new[i]
+            else:
+                two[i] = (np.insert(one[i], at, new[i]) if kind == "inserted" else np.delete(one[i], at))[:size]
+        walks, needed = 16, 17
+        while needed > walks:
+            walks *= 2
+            same = _embed(one[:, :size], walks) == _embed(two, walks)
+            first = np.where(same.any(1), same.argmax(1), walks)
+            needed = int(np.sort(first)[math.ceil(recall * trials) - 1]) + 1
+        most = max(most, needed)
+    return most
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(mix(words[:-1]) + words[1:])
 
@@ -89,25 +121,33 @@ class Items:
     ids: list[int | None]
     words: list[np.ndarray]
     similarity: float
-    walks: int
+    recall: float
 
     def __post_init__(self) -> None:
-        self.allowed = [int((1 - self.similarity) * len(w) + 1e-9) for w in self.words]
+        self.allowed = [_allowed(len(w), self.similarity) for w in self.words]
+        pieces: list[np.ndarray] = []
+        self.part_of: list[tuple[int, int]] = []  # each piece's item and its first word there
         self.by_size: dict[int, list[int]] = defaultdict(list)
-        for i, words in enumerate(self.words):
-            self.by_size[len(words)].append(i)
-        # the sizes of the items that have each word pair: sizes[first[i]:first[i + 1]] belong to pairs[i]
-        sizes = np.array([len(w) for w in self.words for _ in w[1:]], np.int64)
-        pairs = np.concatenate([_pairs(w) for w in self.words]) if self.words else np.zeros(0, np.uint64)
+        for item, words in enumerate(self.words):
+            at = 0
+            for piece in np.array_split(words, math.ceil(len(words) / PIECE_WORDS)):
+                self.by_size[len(piece)].append(len(pieces))
+                self.part_of.append((item, at))
+                pieces.append(piece)
+                at += len(piece)
+        # the sizes of the pieces that have each word pair: sizes[first[i]:first[i + 1]] belong to pairs[i]
+        sizes = np.array([len(w) for w in pieces for _ in w[1:]], np.int64)
+        pairs = np.concatenate([_pairs(w) for w in pieces]) if pieces else np.zeros(0, np.uint64)
         both = np.unique(np.stack([pairs, sizes.astype(np.uint64)]), axis=1)
         self.pairs, first = np.unique(both[0], return_index=True)
         self.first, self.sizes = np.append(first, both.shape[1]), both[1].astype(np.int64)
         self.filter = np.zeros(1 << 20, bool)  # tells most other pairs at a glance
         self.filter[self.pairs & np.uint64(len(self.filter) - 1)] = True
+        self.walks = {size: _walks(size, _allowed(size, self.similarity), self.recall) for size in self.by_size}
         self.keys: dict[tuple[int, int], dict[int, list[int]]] = {}
         for size, members in self.by_size.items():
-            embedded = _embed(np.stack([self.words[i] for i in members]), self.walks)
-            for walk in range(self.walks):
+            embedded = _embed(np.stack([pieces[i] for i in members]), self.walks[size])
+            for walk in range(self.walks[size]):
                 keys = self.keys[size, walk] = defaultdict(list)
                 for i, key in zip(members, embedded[:, walk].tolist()):
                     keys[key].append(i)
@@ -130,10 +170,11 @@ class Items:
         order = np.argsort(sizes, kind="stable")
         sizes, place = sizes[order], place[order]
         padded = np.append(words.hashes, np.uint64(0))
-        for size, members in self.by_size.items():
-            allowed = self.allowed[members[0]]
+        found: dict[tuple[int, int], set[int]] = defaultdict(set)  # where items may begin
+        for size in self.by_size:
+            allowed = _allowed(size, self.similarity)
             own = place[np.searchsorted(sizes, size) : np.searchsorted(sizes, size, side="right")]
-            # an edit breaks two word pairs at most, so a stretch near an item has this many of its pairs
+            # an edit breaks two word pairs at most, so a stretch near a piece has this many of its pairs
             least = max(size - 1 - 2 * allowed, 1)
             span = size + allowed - 1  # word pairs in the longest such stretch
             low, high = own[: max(len(own) - least + 1, 0)], own[least - 1 :]
@@ -144,33 +185,38 @@ class Items:
             begin = np.maximum(high - span + 1, words.bounds[np.searchsorted(words.bounds, low, side="right") - 1])
             reach = low - begin + 1
             starts = np.unique(np.repeat(begin - np.cumsum(reach) + reach, reach) + np.arange(reach.sum()))
-            found: dict[tuple[int, int], list[int]] = defaultdict(list)
             for at in range(0, len(starts), 1 << 12):
                 some = starts[at : at + (1 << 12)]
                 index = some[:, None] + np.arange(size)
                 index[index >= stop[some][:, None]] = total
-                embedded = _embed(padded[index], self.walks)
-                for walk in range(self.walks):
+                embedded = _embed(padded[index], self.walks[size])
+                for walk in range(self.walks[size]):
                     keys = self.keys[size, walk]
                     hits = np.flatnonzero(np.isin(embedded[:, walk], np.array(list(keys), np.uint64)))
                     for start, key in zip(some[hits].tolist(), embedded[hits, walk].tolist()):
-                        for item in keys[key]:
-                            found[int(stop[start]), item].append(start)
-            for (end, item), places in found.items():
-                doc = int(np.searchsorted(words.bounds, end - 1, side="right")) - 1
-                begin = int(words.bounds[doc])
-                best = None
-                places = sorted(set(places))
-                while places:  # neighbouring windows are checked together
-                    low = high = places.pop(0)
-                    while places and places[0] <= high + size:
-                        high = places.pop(0)
-                    low = max(low - allowed, begin)
-                    edits, to = edits_within(self.words[item], words.hashes[low : min(high + size + allowed, end)])
-                    if edits <= allowed and (best is None or edits < best[0]):
-                        best = (edits, low + to - begin)
-                if best:
-                    yield doc, item, *best
+                        for piece in keys[key]:
+                            item, before = self.part_of[piece]
+                            found[int(stop[start]), item].add(start - before)
+        for (end, item), starts in found.items():
+            doc = int(np.searchsorted(words.bounds, end - 1, side="right")) - 1
+            begin = int(words.bounds[doc])
+            size, allowed = len(self.words[item]), self.allowed[item]
+            best = None
+            places = sorted(starts)
+            at = 0
+            while at < len(places):  # neighbouring windows are checked together
+                low = high = places[at]
+                at += 1
+                while at < len(places) and places[at] <= high + size:
+                    high = places[at]
+                    at += 1
+                # edits before a piece and inside it both move the item's start
+                low = max(low - 2 * allowed, begin)
+                edits, to = edits_within(self.words[item], words.hashes[low : min(high + size + 2 * allowed, end)])
+                if edits <= allowed and (best is None or edits < best[0]):
+                    best = (edits, low + to - begin)
+            if best:
+                yield doc, item, *best
 
 
 def _blocks(benchmark: DataFrame, similarity: float, recall: float) -> Iterator[Items]:
@@ -181,7 +227,7 @@ def _blocks(benchmark: DataFrame, similarity: float, recall: float) -> Iterator[
         words = _words(pa.array(texts, pa.large_string()))
         each = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         known = [(i, w) for i, w in zip(ids, each) if len(w) >= MIN_WORDS]
-        return Items([i for i, _ in known], [w for _, w in known], similarity, _repeats(recall))
+        return Items([i for i, _ in known], [w for _, w in known], similarity, recall)
 
     for row in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(row[0])

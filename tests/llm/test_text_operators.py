@@ -167,6 +167,21 @@ def test_benchmark_search_finds_edited_items(spark, docs, nothing):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 55, 150, 400])
+def test_benchmark_search_finds_items_of_any_length_at_the_edit_limit(spark, size):
+    rng = np.random.default_rng(size)
+    items, texts = [], []
+    for i in range(200):
+        changed = rng.integers(10**6, size=size).astype(str).tolist()
+        items.append((i, " ".join(changed)))
+        for at in rng.choice(size, size // 5, replace=False):
+            changed[at] = "edited"
+        texts.append((i, " ".join([*prose(i, 40), *changed, *prose(i + 500, 40)])))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert found.where("doc_id = item_id").count() >= 0.99 * len(items)
+
+
 def test_edits_within():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 9, 1, 3, 4, 9], np.uint64)
     assert decontamination.edits_within(item, text) == (1, 5)
