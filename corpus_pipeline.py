@@ -30,10 +30,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.similar_documents(docs, size=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, where a missing id counts as the smallest.
+
+    Texts without words are nobody's copies.
+    """
+    # ids may be missing or repeat, so rows go by their content; only equal rows share a key
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = ngram_join.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
+    found = found.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_row"), "component_id")
+    groups = staged(found.agg(F.count("*").alias("times")), "copy-groups")
+    ids = keyed.select("_row", "doc_id").distinct()
+    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    first = staged(first.select("first._row"), "first-copies")
+    repeated = staged(groups.where("times > 1").join(first, "_row", "left_semi").select("_row"), "repeated-rows")
+    others = staged(groups.join(first, "_row", "left_anti").select("_row").unionByName(repeated), "other-copies")
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(others, "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salewatch.llm import decontamination, licenses, lines, ngram_join, packing, phrases, quality, sharding, spotsigs, warc
 from salewatch.llm.components import connected_components
 from salewatch.llm.staging import shared_folder
@@ -105,6 +106,15 @@ def test_similar_documents(docs, nothing, texts, size, percent):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    one, two, three, four = (" ".join(prose(i, 60)) for i in range(200, 204))
+    rows = [(None, one), (1, one), (2, f"{one} more"), (3, two), (3, two), (4, two), (5, three), (5, four), (6, four), (7, ""), (8, None)]
+    rows += [(None, three + " " + four), (9, "own words")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    expected = [(None, one), (3, two), (5, three), (5, four), (7, ""), (8, None), (None, three + " " + four), (9, "own words")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
