@@ -300,6 +300,18 @@ def test_license_matches(spark, docs, nothing):
     assert licenses.license_matches(docs).count() == 0 and licenses.license_matches(nothing).count() == 0
 
 
+def test_licenses_in_clauses_and_inside_lines(spark):
+    text = dict(licenses.TEMPLATES)
+    bsd = text["BSD-2-Clause"].replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n\n2. ")
+    rows = [(1, "Some code. Released under the MIT License. More words follow here."), (2, f"Own words first.\n\n{bsd}\n\nAnd a long end."),
+            (3, f"{bsd}\n\n3. {text['BSD-3-Clause']}")]
+    names = ["GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0"]
+    rows += [(i, f"Before it. {text[name]} After it.") for i, name in enumerate(names, 4)]
+    found = licenses.license_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {(1, "MIT"), (2, "BSD-2-Clause"), (3, "BSD-3-Clause")} | set(enumerate(names, 4))
+    assert {(r.doc_id, r.license) for r in found} == expected
+
+
 def test_windows_of_words():
     from salewatch.llm.words import split_words
 
