@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salewatch.operators.running import running_totals
+
 
 def top_n_with_ties(
     df: DataFrame,
@@ -50,22 +52,16 @@ def extremes(
     greatest non-null label in binary order wins, so ties resolve the same way
     at both ends.
     """
-    w = Window.partitionBy(*by)
-    v = F.col(value)
-    highest = F.max(v).over(w)
-    lowest = F.when(F.count(v).over(w) < F.count(F.lit(1)).over(w), F.lit(None)).otherwise(
-        F.min(v).over(w)
-    )
-    marked = df.withColumn("__hi", highest).withColumn("__lo", lowest)
-    aggs = [
-        F.max(F.when(v.eqNullSafe(F.col("__hi")), F.col(label))).alias(top_label),
-        F.max(F.when(v.eqNullSafe(F.col("__lo")), F.col(label))).alias(bottom_label),
-    ]
+    # the greatest label of each value first, so that each group then compares distinct values only
+    labelled = df.groupBy(*by, value).agg(F.max(label).alias("__label"))
+    held = F.struct(F.col(value).alias("v"), F.col("__label").alias("label"))
+    ends = labelled.groupBy(*by).agg(F.max(held).alias("__top"), F.min(held).alias("__bottom"))
+    chosen = [F.col("__top.label").alias(top_label), F.col("__bottom.label").alias(bottom_label)]
     if top_value:
-        aggs.append(F.first("__hi").alias(top_value))
+        chosen.append(F.col("__top.v").alias(top_value))
     if bottom_value:
-        aggs.append(F.first("__lo").alias(bottom_value))
-    return marked.groupBy(*by).agg(*aggs)
+        chosen.append(F.col("__bottom.v").alias(bottom_value))
+    return ends.select(*by, *chosen)
 
 
 def pareto_cut(
@@ -77,13 +73,10 @@ def pareto_cut(
     """Leading rows whose running total stays within ``share`` of the grand total.
 
     Rows are ordered by value descending (nulls last), then label ascending
-    (nulls first).  The row that crosses the threshold is excluded.  The
-    running sum is one ordered pass over already aggregated rows.
+    (nulls first).  The row that crosses the threshold is excluded.
     """
     share = Decimal(str(share))
     total = df.select(F.sum(value)).scalar()
-    w = Window.orderBy(F.col(value).desc_nulls_last(), F.col(label).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = df.withColumn("__running", F.sum(value).over(w))
+    order = [F.col(value).desc_nulls_last(), F.col(label).asc_nulls_first()]
+    running = running_totals(df, order, {"__running": value})
     return running.where(F.col("__running") <= F.lit(share) * total).drop("__running")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salewatch.functions.columns import product_name
 from salewatch.operators.baskets import basket_type_sets, distinct_list, type_pairs
+from salewatch.operators.bundles import bundle_rules, frequent_sets, named_baskets
 from salewatch.operators.shares import share_of_total
 from salewatch.plans._common import count_rows
 from salewatch.sources.tables import ShopTables
+from salewatch.staging import staged
 
 
 def order_basket_types(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
@@ -47,3 +52,20 @@ def basket_size_distribution(spark: SparkSession, tables: ShopTables | str) -> D
     return share_of_total(per, "baskets").select(
         F.col("basket_lines").cast("bigint"), F.col("baskets").cast("bigint"), "percentage"
     )
+
+
+def product_bundle_rules(
+    spark: SparkSession, tables: ShopTables | str, min_support: Decimal | str = Decimal("0.001")
+) -> DataFrame:
+    """Which product to offer with which others: baskets, confidence and lift of every frequent combination.
+
+    Items are product names (type-brand).  A combination of two or more counts
+    when at least ``min_support`` of all baskets with items hold it; it gives
+    one row per member, with the other members as ``antecedent``.  A lift
+    above 1 means that baskets with the others hold the product more often than most.
+    """
+    t = ShopTables.resolve(spark, tables)
+    names = t.products.select("product_id", product_name().alias("item"))
+    baskets = staged(named_baskets(t.order_lines, names), "named-baskets")
+    total = baskets.count()
+    return bundle_rules(frequent_sets(baskets, total, min_support), total)

@@ -12,6 +12,7 @@ from salewatch.functions.columns import FIVE_AGE_BANDS, FOUR_AGE_BANDS, age_band
 from salewatch.functions.numeric import cents, millions, round_ratio
 from salewatch.operators.pricing import priced_groups
 from salewatch.operators.ranking import extremes, pareto_cut, top_n_with_ties
+from salewatch.operators.running import dense_ranks
 from salewatch.plans._common import MONEY, net_orders, with_period
 from salewatch.sources.tables import ShopTables
 
@@ -85,7 +86,7 @@ def product_rank_by_gender(spark: SparkSession, tables: ShopTables | str) -> Dat
     sales = with_gender.groupBy("gender", "product_name").agg(
         millions(F.sum("amount")).alias("total_sales")
     )
-    ranked = top_n_with_ties(sales, "total_sales", None, by=["gender"], rank_col="rnk")
+    ranked = dense_ranks(sales, "total_sales", by=["gender"], name="rnk")
     return ranked.select("gender", "product_name", "total_sales", F.col("rnk").cast("int"))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
 from salewatch.functions.columns import sale_period
-from salewatch.functions.numeric import cents, millions, round_ratio
-from salewatch.operators.calendar import calendar_weeks, daily_counts_on_calendar
+from salewatch.functions.numeric import cents, round_ratio
+from salewatch.operators.calendar import daily_counts_on_calendar
+from salewatch.operators.days import per_active_day
 from salewatch.operators.pricing import priced_groups
 from salewatch.operators.ranking import top_n_with_ties
 from salewatch.operators.shapes import pivot_fixed
@@ -40,14 +41,11 @@ def orders_by_period(
     """Orders, active days and orders per active day in each period (returns included)."""
     t = ShopTables.resolve(spark, tables)
     daily = _period_days(t.shop_orders, campaign)
-    per = daily.groupBy("timing").agg(
-        F.count("order_date").alias("days_count"), F.sum("n").alias("total_orders")
-    )
-    return per.select(
+    return per_active_day(daily, ["timing"], "n").select(
         "timing",
-        F.col("days_count").cast("bigint"),
-        F.col("total_orders").cast("bigint"),
-        round_ratio("total_orders", "days_count", 0).alias("avg_orders_per_day"),
+        F.col("active_days").cast("bigint").alias("days_count"),
+        F.col("total").cast("bigint").alias("total_orders"),
+        F.col("per_day").alias("avg_orders_per_day"),
     )
 
 
@@ -72,13 +70,11 @@ def net_sales_per_day_by_period(
     net = with_order_date(with_period(net_orders(t.shop_orders, t.order_returns), campaign))
     priced = priced_groups(net, t.products, by=["timing", "order_date"], how="left", attributes=())
     daily = priced.groupBy("timing", "order_date").agg(F.sum("amount").alias("s"))
-    per = daily.groupBy("timing").agg(F.sum("s").alias("s"), F.count("order_date").alias("d"))
+    per = per_active_day(daily, ["timing"], cents("s"), places=2, unit=100_000_000)
     return per.select(
         "timing",
-        millions("s").alias("total_sales_millions"),
-        round_ratio(cents("s"), F.col("d") * F.lit(100_000_000), 2, 22).alias(
-            "sales_per_day_millions"
-        ),
+        round_ratio("total", F.lit(100_000_000), 2, 22).alias("total_sales_millions"),
+        F.col("per_day").alias("sales_per_day_millions"),
     )
 
 
@@ -104,10 +100,7 @@ def payment_daily_orders_pivot(
     """Orders per active day for each payment method, one column per period."""
     t = ShopTables.resolve(spark, tables)
     daily = _period_days(t.shop_orders, campaign, "payment_method")
-    per = daily.groupBy("payment_method", "timing").agg(
-        F.sum("n").alias("n"), F.count("order_date").alias("d")
-    )
-    per = per.withColumn("per_day", round_ratio("n", "d", 0))
+    per = per_active_day(daily, ["payment_method", "timing"], "n")
     wide = pivot_fixed(per, ["payment_method"], "timing", list(campaign.labels), "per_day")
     return wide.select("payment_method", *[F.col(c).cast("bigint") for c in campaign.labels])
 
@@ -297,12 +290,6 @@ def multi_campaign_orders(
     )
 
 
-def calendar_week_numbers(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
-    """Calendar rows with their parsed date and week number (shared by weekly reports)."""
-    t = ShopTables.resolve(spark, tables)
-    return calendar_weeks(t.calendar_days)
-
-
 def order_value_by_payment_method(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
     """Net sales and mean order value per payment method, over orders that were never returned.
 
