@@ -19,11 +19,11 @@ from salewatch.staging import staged
 _RANGE = "__range"
 
 
-def look_up(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join the other columns of ``other`` to ``df`` where ``keys`` are equal; null equals null."""
     renamed = other.withColumnsRenamed({k: f"__key_{k}" for k in keys})
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys])
-    return df.join(renamed, match).drop(*[f"__key_{k}" for k in keys])
+    return df.join(renamed, match, how).drop(*[f"__key_{k}" for k in keys])
 
 
 def running_totals(
