@@ -1,25 +1,5 @@
-"""Intermediate tables kept as Parquet in the cluster's shared checkpoint folder."""
+"""Intermediate tables of the text operators; they lie where the rest of the library keeps its own."""
 
-from __future__ import annotations
+from salewatch.staging import shared_folder, staged
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from salewatch.session import checkpoint_root
-
-
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name in the shared checkpoint folder, which every executor can reach."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once and read it back.
-
-    The result has no lineage, so a lost executor costs no recomputation of
-    earlier steps, and Spark knows its real size when it plans joins.
-    """
-    path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shared_folder", "staged"]
