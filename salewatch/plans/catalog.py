@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from salewatch.plans import approx, baskets, customers, delivery, demographics, geography, products, quality, returns, sales
-from salewatch.plans import summary
+from salewatch.plans import loyalty, summary, uplift
 
 Report = Callable[..., DataFrame]
 
@@ -92,6 +92,14 @@ EXTRA_REPORTS: dict[str, Report] = {
     "approx_top_late_pincodes": approx.approx_top_late_pincodes,
     "city_region_rollup": geography.city_region_rollup,
     "campaign_findings_summary": summary.campaign_findings_summary,
+    "product_bundle_rules": baskets.product_bundle_rules,
+    "customer_value_scores": loyalty.customer_value_scores,
+    "next_order_after_return": loyalty.next_order_after_return,
+    "time_to_second_order": loyalty.time_to_second_order,
+    "parcels_in_transit": delivery.parcels_in_transit,
+    "trailing_return_rate": returns.trailing_return_rate,
+    "campaign_uplift_range": uplift.campaign_uplift_range,
+    "regional_product_demand": geography.regional_product_demand,
 }
 
 ALL_REPORTS: dict[str, Report] = {**CAMPAIGN_REPORTS, **EXTRA_REPORTS}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
@@ -134,3 +134,24 @@ def delivery_time_by_partner(
         round_ratio("dd", "delivered_orders", 2).alias("avg_delivery_days"),
         round_ratio("dl", "delivered_orders", 2).alias("avg_delay_days"),
     )
+
+
+def parcels_in_transit(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
+    """Parcels on the way at the end of each clock hour, per delivery partner, with those ordered and delivered in it.
+
+    A parcel is on the way from its order until its delivery; one never
+    delivered stays.  Only hours in which something changes have a row, and the
+    count holds until the next.  Orders without a time, or delivered before it, are left out.
+    """
+    t = ShopTables.resolve(spark, tables)
+    placed, done = F.col("order_timestamp"), F.col("actual_delivery_timestamp")
+    parcels = t.shop_orders.dropDuplicates(["order_id"]).where(placed.isNotNull() & (done.isNull() | (done >= placed)))
+    changes = F.array(
+        F.struct(F.date_trunc("hour", placed).alias("hour"), F.lit(1).alias("ordered"), F.lit(0).alias("delivered")),
+        F.struct(F.date_trunc("hour", done).alias("hour"), F.lit(0).alias("ordered"), F.lit(1).alias("delivered")),
+    )
+    hourly = parcels.select("delivery_partner", F.inline(changes)).where("hour IS NOT NULL").groupBy("delivery_partner", "hour")
+    # one row per partner and hour from here on
+    counts = hourly.agg(F.sum("ordered").alias("ordered"), F.sum("delivered").alias("delivered"))
+    upto = Window.partitionBy("delivery_partner").orderBy("hour")
+    return counts.withColumn("in_transit", F.sum(F.col("ordered") - F.col("delivered")).over(upto))

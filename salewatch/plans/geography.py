@@ -1,36 +1,16 @@
-"""Orders, sales and late deliveries rolled up over the postal-code hierarchy.
-
-An Indian postal code (PIN) encodes its own geography: the first digit is the
-postal zone, the first three digits the sorting district, which stands for
-the city the code belongs to.  With no separate lookup table, the rollup
-derives both levels from the code itself.  Orders without a delivery code
-fall back to the customer's home code; codes that are not six digits after
-trimming roll up under ``unknown``.
-"""
+"""Where orders go: postal codes, the cities and regions that they belong to, and what each region buys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salewatch.functions.columns import product_name
 from salewatch.functions.numeric import round_ratio
 from salewatch.operators.delivery import is_late
 from salewatch.plans._common import MONEY
 from salewatch.sources.tables import ShopTables
 
-# Postal zone of each leading PIN digit, as India Post assigns them.
-PIN_ZONES: dict[str, str] = {
-    "1": "Northern",
-    "2": "Northern",
-    "3": "Western",
-    "4": "Western",
-    "5": "Southern",
-    "6": "Southern",
-    "7": "Eastern",
-    "8": "Eastern",
-    "9": "Army Postal Service",
-}
-
 UNKNOWN = "unknown"
 
 
@@ -40,13 +20,6 @@ def clean_pincode(raw: Column) -> Column:
     return F.when(code.rlike("^[1-9][0-9]{5}$"), code)
 
 
-def pin_zone(code: Column) -> Column:
-    zone = F.lit(UNKNOWN)
-    for digit, name in PIN_ZONES.items():
-        zone = F.when(F.substring(code, 1, 1) == digit, F.lit(name)).otherwise(zone)
-    return F.when(code.isNotNull(), zone).otherwise(F.lit(UNKNOWN))
-
-
 def _delivery_codes(t: ShopTables) -> DataFrame:
     """One row per distinct order with the code it rolls up under.
 
@@ -70,20 +43,22 @@ def _delivery_codes(t: ShopTables) -> DataFrame:
 
 
 def city_region_rollup(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
-    """Rows for every postal code, district (city), zone (region) and the grand total.
+    """Orders, sales and late deliveries of every postal code, city and region, and of all together.
 
-    ``level`` says which: ``pincode``, ``district``, ``zone`` or ``all``; the
+    ``level`` says which: ``pincode``, ``city``, ``region`` or ``all``; the
     coarser columns are filled on finer rows and null above their level.
-    Sales are the list prices of distinct orders, unknown products adding
-    nothing; the late rate is over delivered orders.
+    Orders without a delivery code count for the customer's home code.  Codes
+    that aren't six digits or aren't listed, and places without a name, are ``unknown``.
+    Cities of one name in different regions stay apart.  Sales are the list prices of distinct orders,
+    unknown products adding nothing; the late rate is over delivered orders.
     """
     t = ShopTables.resolve(spark, tables)
     prices = t.products.select("product_id", "price")
-    # totals per postal code first: the rollup copies each of its input rows once per level
+    # totals per postal code first: few rows then meet the lookup, and the rollup copies each of its input rows once per level
     per_code = (
         _delivery_codes(t)
         .join(prices, "product_id", "left")
-        .groupBy("code")
+        .groupBy(F.col("code").alias("pincode"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("price").alias("sales"),
@@ -91,13 +66,9 @@ def city_region_rollup(spark: SparkSession, tables: ShopTables | str) -> DataFra
             F.count_if(F.col("late")).alias("late_orders"),
         )
     )
-    rows = per_code.select(
-        pin_zone(F.col("code")).alias("zone"),
-        F.coalesce(F.substring("code", 1, 3), F.lit(UNKNOWN)).alias("district"),
-        F.coalesce(F.col("code"), F.lit(UNKNOWN)).alias("pincode"),
-        *["orders", "sales", "delivered_orders", "late_orders"],
-    )
-    rolled = rows.rollup("zone", "district", "pincode").agg(
+    levels = ["region", "city", "pincode"]
+    placed = per_code.join(t.postal_areas, "pincode", "left").fillna(UNKNOWN, levels)
+    rolled = placed.rollup(*levels).agg(
         F.sum("orders").alias("orders"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY).alias("sales"),
         F.sum("delivered_orders").alias("delivered_orders"),
@@ -105,19 +76,30 @@ def city_region_rollup(spark: SparkSession, tables: ShopTables | str) -> DataFra
         F.grouping_id().alias("gid"),
     )
     level = (
-        F.when(F.col("gid") == 0, "pincode")
-        .when(F.col("gid") == 1, "district")
-        .when(F.col("gid") == 3, "zone")
-        .otherwise("all")
+        F.when(F.col("gid") == 0, "pincode").when(F.col("gid") == 1, "city").when(F.col("gid") == 3, "region").otherwise("all")
     )
     return rolled.select(
-        level.alias("level"),
-        "zone",
-        "district",
-        "pincode",
-        F.col("orders").cast("bigint"),
-        "sales",
-        F.col("delivered_orders").cast("bigint"),
-        F.col("late_orders").cast("bigint"),
+        *[level.alias("level"), *levels, "orders", "sales", "delivered_orders", "late_orders"],
         round_ratio(F.col("late_orders") * 100, "delivered_orders", 2).alias("late_rate_percentage"),
     )
+
+
+def regional_product_demand(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
+    """Orders per region and product name, with the day that had the most, to plan regional stock.
+
+    Returned orders count, as they had to be in stock too.  Orders to unlisted
+    postal codes form a region of their own without a name.  Orders without a time have no day; of
+    equally busy days, the first is given.
+    """
+    t = ShopTables.resolve(spark, tables)
+    day = F.col("order_timestamp").cast("date").alias("day")
+    orders = t.shop_orders.dropDuplicates(["order_id"]).groupBy("product_id", "pincode", day).agg(F.count("*").alias("n"))
+    named = orders.join(t.products.select("product_id", product_name().alias("product_name")), "product_id")
+    daily = named.join(t.postal_areas.select("pincode", "region"), "pincode", "left").groupBy("region", "product_name", "day")
+    dated = F.when(F.col("day").isNotNull(), F.struct("n", (-F.unix_date("day")).alias("back")))
+    busiest = F.max(dated)
+    return daily.agg(F.sum("n").alias("n")).groupBy("region", "product_name").agg(
+        F.sum("n").alias("orders"),
+        F.date_from_unix_date(-busiest["back"]).alias("peak_day"),
+        busiest["n"].alias("peak_day_orders"),
+    )

@@ -266,3 +266,25 @@ def return_reasons_by_product_type(spark: SparkSession, tables: ShopTables | str
         *["product_type", "return_reason", "return_orders"],
         round_ratio(F.col("return_orders") * 100, of_type, 2).alias("percentage"),
     )
+
+
+def trailing_return_rate(spark: SparkSession, tables: ShopTables | str, days: int = 7) -> DataFrame:
+    """Share of the last seven days' orders that came back, per product type and day.
+
+    A day without orders still has a row while the days before it have some,
+    up to the last day of the feed.  Orders without a time or of unknown products are left out.
+    """
+    t = ShopTables.resolve(spark, tables)
+    placed = t.shop_orders.where("order_timestamp IS NOT NULL").dropDuplicates(["order_id"])
+    per_product = with_order_date(with_returned_flag(placed, t.order_returns)).groupBy("product_id", "order_date").agg(
+        F.count("*").alias("orders"), F.count_if("returned").alias("returned_orders")
+    )
+    typed = per_product.join(t.products.select("product_id", "product_type"), "product_id")
+    # each day's counts also belong to the windows of the days after it
+    daily = typed.groupBy("product_type", "order_date").agg(*[F.sum(c).alias(c) for c in ("orders", "returned_orders")])
+    last = typed.select(F.max("order_date")).scalar()
+    windows = F.explode(F.sequence("order_date", F.least(F.date_add("order_date", days - 1), last))).alias("day")
+    per_day = daily.select("product_type", windows, "orders", "returned_orders").groupBy("product_type", "day")
+    sums = per_day.agg(*[F.sum(c).alias(c) for c in ("orders", "returned_orders")])
+    rate = round_ratio(F.col("returned_orders") * 100, "orders", 2)
+    return sums.withColumn("return_rate_percentage", rate)

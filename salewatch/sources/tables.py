@@ -1,4 +1,4 @@
-"""Declared schemas of the six shop tables and a lazy holder for them.
+"""Declared schemas of the shop tables and a lazy holder for them.
 
 Tables are read from Parquet files named after the table inside one folder
 (``<root>/<name>.parquet``).  Reading checks the file's schema against the
@@ -48,9 +48,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("return_id", _ID), ("order_id", _ID), ("return_reason", _STR), ("returned_at", _TS)
     ),
     "calendar_days": _schema(("full_date", _STR)),
+    "postal_areas": _schema(("pincode", _STR), ("city", _STR), ("region", _STR)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# What the shop's own systems export; postal areas are a fixed lookup beside them.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "postal_areas")
 
 
 class SchemaMismatch(ValueError):
@@ -86,7 +88,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class ShopTables:
-    """The six shop tables, read lazily from a folder or given as DataFrames.
+    """The shop tables, read lazily from a folder or given as DataFrames.
 
     ``ShopTables(spark, root)`` reads ``<root>/<name>.parquet`` on first use;
     ``ShopTables(spark, frames={...})`` wraps DataFrames built elsewhere (a
@@ -145,3 +147,7 @@ class ShopTables:
     @property
     def calendar_days(self) -> DataFrame:
         return self.table("calendar_days")
+
+    @property
+    def postal_areas(self) -> DataFrame:
+        return self.table("postal_areas")

@@ -1,4 +1,4 @@
-"""Continuously updated counters over the order and return feeds (Structured Streaming)."""
+"""Continuously updated counters and alerts over the order and return feeds (Structured Streaming)."""
 
 from salewatch.streaming.changes import ChangeLog
 from salewatch.streaming.counters import (
@@ -17,16 +17,19 @@ from salewatch.streaming.counters import (
     start_orders_by_period,
 )
 from salewatch.streaming.feeds import read_feed
+from salewatch.streaming.overdue import OverdueAlerts, overdue_alerts, start_overdue_alerts
 
 __all__ = [
     "STATE_STORE_CONF",
     "ChangeLog",
+    "OverdueAlerts",
     "folders",
     "hourly_orders",
     "late_by_partner",
     "net_sales_by_period",
     "new_customers_by_day",
     "orders_by_period",
+    "overdue_alerts",
     "read_feed",
     "run_to_end",
     "start_hourly_orders",
@@ -34,4 +37,5 @@ __all__ = [
     "start_net_sales_by_period",
     "start_new_customers_by_day",
     "start_orders_by_period",
+    "start_overdue_alerts",
 ]

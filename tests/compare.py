@@ -9,12 +9,12 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-from salewatch.sources.tables import TABLE_NAMES
+from salewatch.sources.tables import SCHEMAS
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

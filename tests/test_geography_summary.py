@@ -40,30 +40,32 @@ def _tables(spark):
     ]
     shoppers = [(1, "Male", 30, "560001"), (2, "Female", 41, "400001 "), (3, "Other", 22, None)]
     products = [(10, "TV", "A", Decimal("100.00")), (11, "Bag", "B", None)]
+    areas = [("560001", "Vale", "South"), ("560002", "Vale", "South"), ("400001", "Vale", "West"), ("110001", None, "North")]
     return ShopTables(
         spark,
         frames={
             "shop_orders": spark.createDataFrame(orders, SCHEMAS["shop_orders"]),
             "shoppers": spark.createDataFrame(shoppers, SCHEMAS["shoppers"]),
             "products": spark.createDataFrame(products, SCHEMAS["products"]),
+            "postal_areas": spark.createDataFrame(areas, SCHEMAS["postal_areas"]),
         },
     )
 
 
 def test_rollup_on_built_rows(spark):
     got = {
-        (r.level, r.zone, r.district, r.pincode): (r.orders, r.sales, r.delivered_orders, r.late_orders)
+        (r.level, r.region, r.city, r.pincode): (r.orders, r.sales, r.delivered_orders, r.late_orders)
         for r in geography.city_region_rollup(spark, _tables(spark)).collect()
     }
-    assert got[("pincode", "Southern", "560", "560001")] == (1, Decimal("100.00"), 1, 1)
-    assert got[("pincode", "Southern", "560", "560002")] == (1, Decimal("0.00"), 1, 0)
-    # Order 3 has no delivery code and rolls up under the customer's home code.
-    assert got[("pincode", "Western", "400", "400001")] == (1, Decimal("100.00"), 1, 1)
+    assert got[("pincode", "South", "Vale", "560001")] == (1, Decimal("100.00"), 1, 1)
+    assert got[("pincode", "South", "Vale", "560002")] == (1, Decimal("0.00"), 1, 0)
+    # Order 3 has no delivery code and rolls up under the customer's home code, in another city called Vale.
+    assert got[("city", "West", "Vale", None)] == (1, Decimal("100.00"), 1, 1)
+    assert got[("city", "South", "Vale", None)] == (2, Decimal("100.00"), 2, 1)
     assert got[("pincode", "unknown", "unknown", "unknown")] == (1, Decimal("0.00"), 0, 0)
-    # The replayed order 5 counts once.
-    assert got[("zone", "Northern", None, None)] == (1, Decimal("100.00"), 1, 0)
+    # The replayed order 5 counts once; its place has a region but no city name.
+    assert got[("city", "North", "unknown", None)] == got[("region", "North", None, None)] == (1, Decimal("100.00"), 1, 0)
     assert got[("all", None, None, None)] == (5, Decimal("300.00"), 4, 2)
-    assert got[("district", "Southern", "560", None)] == (2, Decimal("100.00"), 2, 1)
 
 
 def test_rollup_levels_add_up(spark):
@@ -76,7 +78,7 @@ def test_rollup_levels_add_up(spark):
         t[1] += r.sales
         t[2] += r.delivered_orders
         t[3] += r.late_orders
-    assert total["pincode"] == total["district"] == total["zone"] == total["all"]
+    assert total["pincode"] == total["city"] == total["region"] == total["all"]
     distinct_orders = ShopTables(spark, root).shop_orders.select("order_id").distinct().count()
     assert total["all"][0] == distinct_orders
 

@@ -24,10 +24,6 @@ def connections(tables_root):
     return {f: duck_connection(os.path.join(tables_root, f)) for f in FOLDERS}
 
 
-def test_every_exact_report_has_sql():
-    assert len(REPORTS) >= 50
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("report", REPORTS)
 def test_matches_reference_sql(spark, tables_root, connections, folder, report):

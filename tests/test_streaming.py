@@ -210,3 +210,45 @@ def test_change_log_rerun_of_a_batch_replaces_it(spark, scratch_dir, batches):
         write(batch, 0)
     write(spark.createDataFrame([("b", 5)], "k string, n long"), 1)
     assert {tuple(r) for r in log.current(spark).collect()} == {("a", 3), ("b", 4)}
+
+
+def _promised(oid, promise, loaded, delivered=None):
+    return (oid, oid % 7, 1, T0, promise, delivered, "UPI", None if oid % 5 == 0 else "Quickcart", "560001", loaded)
+
+
+@pytest.mark.parametrize("cuts", [[12], [3, 7, 12], list(range(1, 13))])
+def test_overdue_alerts_for_any_cut(spark, scratch_dir, cuts):
+    """Twelve arrivals, dealt into batches in different ways; a batch that runs twice changes nothing."""
+    at = lambda hours, micros=0: T0 + timedelta(hours=hours, microseconds=micros)
+    feed = [
+        _promised(1, at(30), at(0)),  # waits until the clock passes
+        _promised(2, at(-5), at(1)),  # overdue on arrival
+        _promised(3, at(900), at(1)),  # never overdue
+        _promised(4, at(-9), at(2), delivered=at(-3)),
+        _promised(1, at(30), at(30)),  # a copy, and the clock equals the promise
+        _promised(5, at(31, 1), at(31)),
+        _promised(2, at(-5), at(32)),  # copies of an order that has had its alert
+        _promised(5, at(31, 1), at(33)),
+        _promised(6, at(300), at(200)),
+        _promised(7, at(1), at(150)),  # arrives late, after a clock that is ahead
+        _promised(1, at(30), at(301)),
+        _promised(8, at(301), at(301)),  # the clock doesn't pass it any more
+    ]
+    alerts = streaming.OverdueAlerts(scratch_dir)
+    for batch_id, (start, end) in enumerate(zip([0, *cuts], cuts)):
+        batch = spark.createDataFrame(feed[start:end], SCHEMAS["shop_orders"])
+        alerts.write(batch, batch_id)
+        alerts.write(batch, batch_id)
+    found = sorted(tuple(r) for r in streaming.overdue_alerts(spark, scratch_dir).collect())
+    assert found == sorted((r[0], r[1], r[7], r[8], r[4]) for r in {r[0]: r for r in feed}.values() if r[0] in (1, 2, 5, 6, 7))
+
+
+def test_overdue_alerts_restart(spark, scratch_dir):
+    out = _run_twice(
+        spark,
+        scratch_dir,
+        lambda f, out, ckpt: streaming.start_overdue_alerts(f.stream(f.orders, "shop_orders"), out, ckpt, trigger=CATCH_UP),
+    )
+    clock = max(r[9] for r in FIRST + SECOND)
+    overdue = {r[0] for r in FIRST + SECOND if r[5] is None and r[4] < clock}
+    assert sorted(r["order_id"] for r in streaming.overdue_alerts(spark, out).collect()) == sorted(overdue) != []
