@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salewatch.jobs._paths import job_folder
 from salewatch.sources.keyed_table import KeyedTable, day_partition, range_partition
 from salewatch.sources.tables import SCHEMAS, ShopTables
+from salewatch.staging import staged
 
 # Return ids per stored partition; ids rise over time, so new returns land in
 # the newest ranges and a merge rewrites only those.
@@ -86,7 +87,7 @@ def merge_return_feed(spark: SparkSession, feed: DataFrame, table_root: str, bat
     batch = commit["batch"] + 1 if commit else 0
     new = feed.select(*table.schema.names)
     if commit:
-        new = new.subtract(table.read())
+        new = staged(new.subtract(table.read()), "new-returns")  # compared once, however many batches follow
     for rows in _batches(new, "returned_at", None, batch_days):
         table.merge(batch, rows, "returned_at")
         batch += 1

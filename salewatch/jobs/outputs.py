@@ -26,7 +26,8 @@ def write_order_facts(
     out = out or job_folder(spark, "order_facts", t.root)
     facts = order_facts(spark, t, campaign)
     dated = facts.withColumn("order_date", F.col("order_timestamp").cast("date"))
-    dated.repartition("order_date", F.pmod("order_id", F.lit(8))).write.mode("overwrite").option(
+    # days go to files of like size: small ones share a task, and a busy day is split
+    dated.hint("rebalance", "order_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).partitionBy("order_date").parquet(out)
     return spark.read.schema(dated.schema).parquet(out).select(*facts.columns)

@@ -9,6 +9,7 @@ from salewatch.functions.columns import clean_category
 from salewatch.operators.calendar import calendar_weeks
 from salewatch.plans._common import count_rows
 from salewatch.sources.tables import ShopTables
+from salewatch.staging import staged
 
 # Structural checks on the order feed, in the order they are reported.
 FEED_CHECKS = (
@@ -24,20 +25,23 @@ FEED_CHECKS = (
 QUARANTINE_CHECKS = ("null_order_timestamp", "null_product_id", "unknown_product", "unknown_customer")
 
 
-def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return keys.select(key).distinct().withColumn(flag, F.lit(True))
+def _unknown(orders: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct keys of ``orders`` that ``known`` lacks: few rows, so orders can look them up without a shuffle."""
+    missing = orders.select(key).distinct().join(known.select(key), key, "left_anti").where(F.col(key).isNotNull())
+    return staged(missing.withColumn(flag, F.lit(True)), "unknown-keys")
 
 
 def _flagged_orders(t: ShopTables) -> DataFrame:
     """Order rows with one boolean column per attribution check."""
-    o = t.shop_orders.join(_known(t.products, "product_id", "__kp"), "product_id", "left").join(
-        _known(t.shoppers, "customer_id", "__kc"), "customer_id", "left"
+    orders = t.shop_orders
+    o = orders.join(_unknown(orders, t.products, "product_id", "__up"), "product_id", "left").join(
+        _unknown(orders, t.shoppers, "customer_id", "__uc"), "customer_id", "left"
     )
     checks: dict[str, Column] = {
         "null_order_timestamp": F.col("order_timestamp").isNull(),
         "null_product_id": F.col("product_id").isNull(),
-        "unknown_product": F.col("product_id").isNotNull() & F.col("__kp").isNull(),
-        "unknown_customer": F.col("__kc").isNull(),
+        "unknown_product": F.col("__up").isNotNull(),
+        "unknown_customer": F.col("__uc").isNotNull() | F.col("customer_id").isNull(),
         "undelivered": F.col("actual_delivery_timestamp").isNull(),
         "delivery_before_order": F.coalesce(
             F.col("actual_delivery_timestamp") < F.col("order_timestamp"), F.lit(False)

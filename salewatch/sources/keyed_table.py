@@ -1,17 +1,19 @@
 """A Parquet table holding one row per key, upserted batch by batch.
 
-The runtime has no table format with ``MERGE``, so upserts are copy-on-write
-by partition: a batch rewrites only the partitions it touches into a new,
+The runtime has no table format with ``MERGE``, so each batch writes a new,
 immutable folder, and a commit record (a one-row JSON file written through
-Spark) maps every partition to the folder holding its current rows.
+Spark) lists for every partition the folders that hold its current rows.  Rows
+with new keys are only added.  A partition is written anew when a stored row
+changes, or when its rows are spread over ``MOST_FOLDERS`` folders.
 
 Layout under ``root``::
 
-    b<batch>/__part=<n>/part-*.parquet   rows of one partition as of that batch
-    _commits/                            one JSON row per committed batch
+    b<batch>/__part=<n>/part-*.parquet        new rows of one partition
+    b<batch>-whole/__part=<n>/part-*.parquet  all rows of a partition written anew
+    _commits/                                 one JSON row per committed batch
 
 Readers only follow committed records, so a batch that stops half way is
-invisible; rerunning it overwrites its own folder before committing.
+invisible; rerunning it overwrites its own folders before committing.
 Merging is idempotent: feeding the same rows again leaves the same rows.
 """
 
@@ -22,10 +24,15 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salewatch.staging import subfolders
+
+#: Folders that a partition's rows may be spread over before they are put together.
+MOST_FOLDERS = 16
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType(), False),
@@ -85,16 +92,17 @@ class KeyedTable:
         self._last = row
         return row
 
-    def _commit(self, batch: int, watermark: str | None, rows: int, partitions: dict[int, str]) -> None:
-        record = [(batch, watermark, rows, json.dumps({str(k): v for k, v in sorted(partitions.items())}))]
+    def _commit(self, batch: int, watermark: str | None, rows: int, partitions: dict[int, list[str]]) -> None:
+        values = [batch, watermark, rows, json.dumps({str(k): v for k, v in sorted(partitions.items())})]
+        fields = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _COMMIT_SCHEMA)]
         path = os.path.join(self._commits_path(), f"batch={batch:012d}")
-        self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+        self.spark.range(1).coalesce(1).select(*fields).write.mode("overwrite").json(path)
         self._last = {"batch": batch, "watermark": watermark, "rows_merged": rows, "partitions": dict(partitions)}
 
     # -- reading ----------------------------------------------------------
-    def _paths(self, partitions: dict[int, str], wanted: list[int] | None = None) -> list[str]:
+    def _paths(self, partitions: dict[int, list[str]], wanted: list[int] | None = None) -> list[str]:
         keys = partitions if wanted is None else [p for p in wanted if p in partitions]
-        return [os.path.join(self.root, partitions[p], f"__part={p}") for p in keys]
+        return [os.path.join(self.root, folder, f"__part={p}") for p in keys for folder in partitions[p]]
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -111,40 +119,67 @@ class KeyedTable:
         best = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), rank).alias("__row"))
         return best.select("__row.*")
 
+    def _compared(self, latest: DataFrame, old_paths: list[str]) -> DataFrame:
+        """Incoming rows, marked ``__stored`` if their key is known and ``__changed`` if they replace a different row."""
+        cols = [f.name for f in self.schema.fields]
+        known = self.spark.read.schema(self.schema).parquet(*old_paths).select(
+            F.col(self.key).alias("__key"), F.struct(*cols).alias("__old")
+        )
+        replaces = F.col(self.order) >= F.col(f"__old.{self.order}") if self.order else F.lit(True)
+        both = latest.join(known, F.col(self.key) == F.col("__key"), "left")
+        stored = F.col("__key").isNotNull()
+        return both.select(
+            *cols, stored.alias("__stored"), (stored & replaces & ~F.struct(*cols).eqNullSafe(F.col("__old"))).alias("__changed")
+        )
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        keyed = rows.select(*[f.name for f in self.schema.fields], F.coalesce(self.partition(), F.lit(-1)).alias("__part"))
+        # one file or few for each partition, rather than one from every task
+        keyed.hint("rebalance", "__part").write.mode("overwrite").partitionBy("__part").parquet(os.path.join(self.root, folder))
+
     def merge(self, batch: int, incoming: DataFrame, watermark_col: str | None = None) -> int:
         """Upsert ``incoming`` as batch number ``batch`` and commit; returns rows merged.
 
-        Only partitions that ``incoming`` touches are read and rewritten.  The
-        commit records the greatest ``watermark_col`` merged so far.  One
-        aggregation finds the touched partitions, the row count and the new
-        watermark; only that per-partition summary reaches the driver.
+        Only partitions that ``incoming`` touches are read.  The commit records
+        the greatest ``watermark_col`` merged so far.  One aggregation finds the
+        touched partitions, the row count and the new watermark; only that
+        per-partition summary reaches the driver.
         """
         commit = self.last_commit()
         partitions = dict(commit["partitions"]) if commit else {}
         cols = [f.name for f in self.schema.fields]
         new = incoming.select(*cols).withColumn("__src", F.lit(1))
-        new = new.withColumn("__part", F.coalesce(self.partition(), F.lit(-1)))
+        part = F.coalesce(self.partition(), F.lit(-1))
         mark = F.max(F.col(watermark_col)).cast("string") if watermark_col else F.lit(None).cast("string")
-        stats = new.groupBy("__part").agg(F.count(F.lit(1)).alias("n"), mark.alias("w")).collect()
+        stats = new.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n"), mark.alias("w")).collect()
         if not stats:
             return 0
         touched = sorted(r["__part"] for r in stats)
         rows = sum(r["n"] for r in stats)
         marks = [r["w"] for r in stats if r["w"] is not None]
         watermark = max(marks) if marks else None
-        old_paths = self._paths(partitions, touched)
+
+        latest, old_paths = self._latest_per_key(new), self._paths(partitions, touched)
+        folder, whole = f"b{batch:012d}", f"b{batch:012d}-whole"
+        redone = {p for p in touched if len(partitions.get(p, [])) >= MOST_FOLDERS}
         if old_paths:
-            old = self.spark.read.schema(self.schema).parquet(*old_paths).withColumn("__src", F.lit(0))
-            both = old.unionByName(new.drop("__part"))
+            compared, changes = self._compared(latest, old_paths), Observation()
+            seen = compared.observe(changes, F.coalesce(F.count_if("__changed"), F.lit(0)).alias("n"))
+            self._write(seen.where(~F.col("__stored")), folder)
+            if changes.get["n"]:
+                redone |= {r[0] for r in compared.where("__changed").select(part).distinct().collect()}
         else:
-            both = new.drop("__part")
-        merged = self._latest_per_key(both).withColumn(
-            "__part", F.coalesce(self.partition(), F.lit(-1))
-        )
-        folder = f"b{batch:012d}"
-        merged.write.mode("overwrite").partitionBy("__part").parquet(os.path.join(self.root, folder))
+            self._write(latest, folder)
+        if redone:
+            old = self.spark.read.schema(self.schema).parquet(*self._paths(partitions, sorted(redone)))
+            both = old.withColumn("__src", F.lit(0)).unionByName(new.where(part.isin(sorted(redone))))
+            self._write(self._latest_per_key(both), whole)
+        added = set(subfolders(self.spark, os.path.join(self.root, folder)))
         for p in touched:
-            partitions[p] = folder
+            if p in redone:
+                partitions[p] = [whole]
+            elif f"__part={p}" in added:
+                partitions[p] = [*partitions.get(p, []), folder]
         previous = commit["watermark"] if commit else None
         if previous is not None and (watermark is None or previous > watermark):
             watermark = previous
