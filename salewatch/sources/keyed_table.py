@@ -8,9 +8,10 @@ changes, or when its rows are spread over ``MOST_FOLDERS`` folders.
 
 Layout under ``root``::
 
-    b<batch>/__part=<n>/part-*.parquet        new rows of one partition
-    b<batch>-whole/__part=<n>/part-*.parquet  all rows of a partition written anew
-    _commits/                                 one JSON row per committed batch
+    b<batch>/__kind=new/__part=<n>/      rows with new keys
+    b<batch>/__kind=changed/__part=<n>/  rows that replace others, which tell the partitions to write anew
+    b<batch>/__kind=whole/__part=<n>/    all rows of a partition written anew
+    _commits/                            one JSON row per committed batch
 
 Readers only follow committed records, so a batch that stops half way is
 invisible; rerunning it overwrites its own folders before committing.
@@ -24,7 +25,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,22 +121,28 @@ class KeyedTable:
         return best.select("__row.*")
 
     def _compared(self, latest: DataFrame, old_paths: list[str]) -> DataFrame:
-        """Incoming rows, marked ``__stored`` if their key is known and ``__changed`` if they replace a different row."""
+        """Incoming rows with a new key (``__kind`` is ``new``) or that replace a different row (``changed``)."""
         cols = [f.name for f in self.schema.fields]
         known = self.spark.read.schema(self.schema).parquet(*old_paths).select(
             F.col(self.key).alias("__key"), F.struct(*cols).alias("__old")
         )
         replaces = F.col(self.order) >= F.col(f"__old.{self.order}") if self.order else F.lit(True)
         both = latest.join(known, F.col(self.key) == F.col("__key"), "left")
-        stored = F.col("__key").isNotNull()
-        return both.select(
-            *cols, stored.alias("__stored"), (stored & replaces & ~F.struct(*cols).eqNullSafe(F.col("__old"))).alias("__changed")
-        )
+        changed = replaces & ~F.struct(*cols).eqNullSafe(F.col("__old"))
+        kind = F.when(F.col("__key").isNull(), "new").when(changed, "changed")
+        return both.select(*cols, kind.alias("__kind")).where("__kind IS NOT NULL")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        keyed = rows.select(*[f.name for f in self.schema.fields], F.coalesce(self.partition(), F.lit(-1)).alias("__part"))
+        keyed = rows.withColumn("__part", F.coalesce(self.partition(), F.lit(-1)))
+        by = [c for c in ("__kind", "__part") if c in keyed.columns]
         # one file or few for each partition, rather than one from every task
-        keyed.hint("rebalance", "__part").write.mode("overwrite").partitionBy("__part").parquet(os.path.join(self.root, folder))
+        keyed.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(
+            os.path.join(self.root, folder)
+        )
+
+    def _parts(self, folder: str) -> set[int]:
+        """The partitions that have rows in a folder."""
+        return {int(name.partition("=")[2]) for name in subfolders(self.spark, os.path.join(self.root, folder))}
 
     def merge(self, batch: int, incoming: DataFrame, watermark_col: str | None = None) -> int:
         """Upsert ``incoming`` as batch number ``batch`` and commit; returns rows merged.
@@ -160,26 +167,19 @@ class KeyedTable:
         watermark = max(marks) if marks else None
 
         latest, old_paths = self._latest_per_key(new), self._paths(partitions, touched)
-        folder, whole = f"b{batch:012d}", f"b{batch:012d}-whole"
-        redone = {p for p in touched if len(partitions.get(p, [])) >= MOST_FOLDERS}
-        if old_paths:
-            compared, changes = self._compared(latest, old_paths), Observation()
-            seen = compared.observe(changes, F.coalesce(F.count_if("__changed"), F.lit(0)).alias("n"))
-            self._write(seen.where(~F.col("__stored")), folder)
-            if changes.get["n"]:
-                redone |= {r[0] for r in compared.where("__changed").select(part).distinct().collect()}
-        else:
-            self._write(latest, folder)
+        folder = f"b{batch:012d}"
+        self._write(self._compared(latest, old_paths) if old_paths else latest.withColumn("__kind", F.lit("new")), folder)
+        added, whole = self._parts(f"{folder}/__kind=new"), f"{folder}/__kind=whole"
+        redone = self._parts(f"{folder}/__kind=changed") | {p for p in touched if len(partitions.get(p, [])) >= MOST_FOLDERS}
         if redone:
             old = self.spark.read.schema(self.schema).parquet(*self._paths(partitions, sorted(redone)))
             both = old.withColumn("__src", F.lit(0)).unionByName(new.where(part.isin(sorted(redone))))
             self._write(self._latest_per_key(both), whole)
-        added = set(subfolders(self.spark, os.path.join(self.root, folder)))
         for p in touched:
             if p in redone:
                 partitions[p] = [whole]
-            elif f"__part={p}" in added:
-                partitions[p] = [*partitions.get(p, []), folder]
+            elif p in added:
+                partitions[p] = [*partitions.get(p, []), f"{folder}/__kind=new"]
         previous = commit["watermark"] if commit else None
         if previous is not None and (watermark is None or previous > watermark):
             watermark = previous

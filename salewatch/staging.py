@@ -26,7 +26,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders in ``path``, on whatever file system holds it."""
+    """Names of the folders in ``path``, on whatever file system holds it; none if it doesn't exist."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
     return [status.getPath().getName() for status in found if status.isDirectory()]

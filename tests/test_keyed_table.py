@@ -31,12 +31,12 @@ def test_new_rows_are_added_and_changed_ones_replace(table):
     assert merged(table, 1, [(1, 1, "a"), (2, 0, "old"), (3, 1, "c"), (21, 1, "d"), (3, 1, "c")]) == [
         *[(1, 1, "a"), (2, 1, None), (3, 1, "c")], *[(11, 1, "b"), (21, 1, "d")]
     ]
-    assert written(table, "b000000000001") == 2
+    assert written(table, "b000000000001/__kind=new") == 2
     # a change rewrites the rows of its own partition
     assert merged(table, 2, [(11, 2, None), (4, 1, "e")]) == [
         *[(1, 1, "a"), (2, 1, None), (3, 1, "c"), (4, 1, "e")], *[(11, 2, None), (21, 1, "d")]
     ]
-    assert written(table, "b000000000002-whole") == 1
+    assert written(table, "b000000000002/__kind=whole") == 1
     assert merged(table, 3, [(11, 2, None), (1, 1, "a")]) == merged(table, 4, [(2, 1, None)])
 
 
