@@ -31,3 +31,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = files.listStatus(folder) if files.exists(folder) else []
     return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of jobs that have ended.
+
+    It does so once the driver's JVM has collected their plans.  A driver that
+    only waits for its executors rarely collects anything, so a job of many steps would keep
+    the files of all of them until its end.
+    """
+    spark.sparkContext._jvm.System.gc()
