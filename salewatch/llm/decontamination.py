@@ -1,6 +1,7 @@
 """Search for benchmark items inside documents, edits included.
 
-Texts are compared as word sequences, without case and punctuation.  A document
+Texts are compared as word sequences, without case and punctuation; in scripts
+without spaces between words, each character counts as a word.  A document
 holds an item when some stretch of it is at most ``(1 - similarity) * words`` edits away
 from the item, an edit being one word inserted, deleted or replaced.
 
@@ -29,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salewatch.llm.spotsigs import SEPARATORS
-from salewatch.llm.words import Words, mix, split_words, text_slices
+from salewatch.llm.words import Words, mix, split_words, text_bytes, text_slices
 
-#: Items shorter than this can stand in a text by chance and are left out.
-MIN_WORDS = 5
+#: Characters of scripts that don't part words, and their punctuation.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+WIDE_MARKS = r"[\x{3000}-\x{3003}\x{3008}-\x{3011}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 #: Items that are searched for in one pass over the documents; more take more passes.
 BLOCK_ITEMS = 20_000
 SAMPLED = 3
@@ -42,7 +44,10 @@ PIECE_WORDS = 30
 
 def _words(text: pa.Array) -> Words:
     """Words without case and punctuation."""
-    return split_words(pc.utf8_lower(text.cast(pa.large_string())), separators=SEPARATORS)
+    text = pc.utf8_lower(text.cast(pa.large_string()))
+    if (text_bytes(text)[0] >= 0xE0).any():  # all such characters have three bytes or more
+        text = pc.replace_substring_regex(pc.replace_substring_regex(text, WIDE_MARKS, " "), UNSPACED, r" \1 ")
+    return split_words(text, separators=SEPARATORS)
 
 
 def _embed(words: np.ndarray, walks: int) -> np.ndarray:
@@ -128,7 +133,11 @@ class Items:
         pieces: list[np.ndarray] = []
         self.part_of: list[tuple[int, int]] = []  # each piece's item and its first word there
         self.by_size: dict[int, list[int]] = defaultdict(list)
+        self.single: dict[int, list[int]] = defaultdict(list)  # items of one word have no word pairs
         for item, words in enumerate(self.words):
+            if len(words) == 1:
+                self.single[int(words[0])].append(item)
+                continue
             at = 0
             for piece in np.array_split(words, math.ceil(len(words) / PIECE_WORDS)):
                 self.by_size[len(piece)].append(len(pieces))
@@ -156,6 +165,12 @@ class Items:
         """``(text, item, edits, end)`` for each item that a text holds; ``end`` counts the text's words up to there."""
         words = _words(text)
         total = len(words.hashes)
+        if self.single:
+            places = np.flatnonzero(np.isin(words.hashes, np.array(list(self.single), np.uint64)))
+            texts = np.searchsorted(words.bounds, places, side="right") - 1
+            seen = np.unique(np.stack([texts.astype(np.uint64), words.hashes[places]]), axis=1, return_index=True)[1]
+            for at, doc in zip(places[seen].tolist(), texts[seen].tolist()):
+                yield from ((doc, item, 0, at + 1 - int(words.bounds[doc])) for item in self.single[int(words.hashes[at])])
         if total < 2 or not len(self.pairs):
             return
         stop = np.repeat(words.bounds[1:], np.diff(words.bounds))  # where each word's text ends
@@ -226,7 +241,7 @@ def _blocks(benchmark: DataFrame, similarity: float, recall: float) -> Iterator[
     def block() -> Items:
         words = _words(pa.array(texts, pa.large_string()))
         each = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
-        known = [(i, w) for i, w in zip(ids, each) if len(w) >= MIN_WORDS]
+        known = [(i, w) for i, w in zip(ids, each) if len(w)]
         return Items([i for i, _ in known], [w for _, w in known], similarity, recall)
 
     for row in benchmark.select("item_id", "text").toLocalIterator():
@@ -244,7 +259,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
     Returns one row per document row and item found: ``doc_id``, ``item_id``, ``edits``
     and ``end_word`` (words of the document up to the end of the passage).
-    Null and empty texts hold nothing; items of fewer than ``MIN_WORDS`` words are left out.
+    Null and empty texts hold nothing, and items without words are nowhere.  Items of fewer than five words allow no edits
+    at the default similarity.  They can also stand in a text by chance, so leave them out of ``benchmark`` if that is too strict.
     """
     schema = "doc_id long, item_id long, edits int, end_word int"
     found = docs.sparkSession.createDataFrame([], schema)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salewatch.llm.components import connected_components
-from salewatch.llm.staging import staged
+from salewatch.llm.staging import free_shuffle_files, staged
 from salewatch.llm.words import mix, split_words, text_slices
 
 LEAST = -(2**63)
@@ -225,12 +225,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = ranged.sortWithinPartitions("fragment", "k1").select("fragment", "k1").mapInArrow(_shared, "k1 long")
     chosen = kinds.join(shared.distinct(), "k1", "left_semi").select(F.col("first").alias("doc"), "k1")
     chosen = staged(chosen, "candidates")
+    free_shuffle_files(docs.sparkSession)
     few = chosen.count() <= BROADCAST_IDS
     texts = rows.select("doc", "text").join(F.broadcast(chosen) if few else chosen, "doc")
     segments = texts.mapInArrow(_segments(size), "doc long, n long, fragment int, shingles array<long>")
     segments = staged(segments, "segments")
 
     rare = staged(_rare_shingles(segments, percent), "rare-shingles")
+    free_shuffle_files(docs.sparkSession)
     center = rare.groupBy("shingle").agg(F.min("doc").alias("a"))
     votes = rare.join(center, "shingle").where("a != doc").groupBy("doc", "a").agg(F.count("*").alias("votes"))
     best = votes.groupBy("doc").agg(F.max_by("a", F.struct("votes", F.bitwise_not("a"))).alias("a"))

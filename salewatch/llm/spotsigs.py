@@ -54,17 +54,20 @@ def _signatures(texts: list[str]) -> list[np.ndarray]:
     return [s if len(s) else np.array([zlib.crc32(t.encode())], "<u4") for s, t in zip(sets, texts)]
 
 
+def fingerprints(texts: list[str]) -> list[str]:
+    """The sorted signatures of each text in base64, four bytes each.  Equal texts get equal fingerprints."""
+    return [base64.b64encode(s.tobytes()).decode() for s in _signatures(texts)] if texts else []
+
+
 @F.pandas_udf(T.StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
-    """The sorted signatures of a text in base64, four bytes each.  Equal texts get equal fingerprints; null counts as empty."""
+    """``fingerprints`` of a column; null counts as empty."""
     texts = text.fillna("").tolist()
-    out = []
-    for at in range(0, len(texts), 256):
-        out += [base64.b64encode(s.tobytes()).decode() for s in _signatures(texts[at : at + 256])]
-    return pd.Series(out, dtype=object)
+    return pd.Series([f for at in range(0, len(texts), 256) for f in fingerprints(texts[at : at + 256])], dtype=object)
 
 
-def _likeness(a: str, b: str, least: float) -> float:
+def set_likeness(a: str, b: str, least: float = 0.0) -> float:
+    """Jaccard coefficient of two fingerprints; 0 below ``least``."""
     if a == b:
         return 1.0
     small, large = sorted((len(a), len(b)))
@@ -85,6 +88,6 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def compare(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None or j is None else _likeness(i, j, least) for i, j in zip(x, y)], dtype=float)
+        return pd.Series([None if i is None or j is None else set_likeness(i, j, least) for i, j in zip(x, y)], dtype=float)
 
     return compare(a, b)

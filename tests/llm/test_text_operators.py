@@ -168,11 +168,13 @@ def test_benchmark_search_finds_edited_items(spark, docs, nothing):
         [(i, ", ".join(w)) for i, w in items.items()] + [(90, None), (91, ""), (92, "la la")], "item_id long, text string"
     )
     texts = spark.createDataFrame(rows, "doc_id long, text string")
+    short = {(i, 92) for i, text in rows if " la la " in f" {text.lower()} "}  # too short for edits, so plain search finds it
     found = decontamination.benchmark_matches(texts, benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted | short
     clean = decontamination.without_benchmark_items(texts, benchmark)
-    assert sorted(r.doc_id for r in clean.collect()) == list(range(1000, 1020))
-    assert decontamination.without_benchmark_items(docs, benchmark).count() == docs.count()
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(set(range(1000, 1020)) - {i for i, _ in short})
+    long_items = benchmark.where("item_id != 92")
+    assert decontamination.without_benchmark_items(docs, long_items).count() == docs.count()
     assert decontamination.benchmark_matches(nothing, benchmark).count() == 0
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
@@ -192,6 +194,23 @@ def test_benchmark_search_finds_items_of_any_length_at_the_edit_limit(spark, siz
     assert found.where("doc_id = item_id").count() >= 0.99 * len(items)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    """Items without room for edits are found where plain search finds them, and characters count as words in Chinese."""
+    short = ["blue", "no, thanks", "the red fox", "one two three four", "北京", "長い文章です"]
+    long_item = "今天天气很好我们一起去公园散步然后吃午饭"
+    texts = ["A BLUE sky; no thanks to the red fox!", "the red, red fox; one two  three\nfour", "他住在北京。", "これは長い文章ですね", "", None, "bluebird no thank"]
+    texts += [f"早上。{long_item[:4]}不{long_item[5:]}。再见", "今天很好"]
+    benchmark = spark.createDataFrame([*enumerate(short), (90, long_item), (91, "?!"), (92, None)], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), benchmark)
+
+    def plain(text: str | None) -> str:
+        spaced = re.sub(r"([\u3040-\u9fff])", r" \1 ", re.sub(r"[。!?;,]", " ", (text or "").lower()))
+        return f" {' '.join(spaced.split())} "
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(short) if plain(item) in plain(text)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected | {(7, 90)}
+
+
 def test_edits_within():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 9, 1, 3, 4, 9], np.uint64)
     assert decontamination.edits_within(item, text) == (1, 5)
