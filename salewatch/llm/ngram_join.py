@@ -37,6 +37,10 @@ SURE = 0
 #: Ids that may be broadcast to select texts (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
+#: Stands for the number of sets that have a shingle where it isn't counted.
+FREQUENT = 1 << 40
+
+_COUNTED = ["doc", "n", "shingle", "times"]
 _SETS = pa.schema([(name, pa.int64()) for name in ("doc", "doc_id", "n", "k1", "k2")])
 
 
@@ -188,14 +192,43 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     return overlap.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the number of rows that have their shingle, from rows sorted by shingle; those alone with it are left out.
+
+    The first and last shingle of a partition may go on in another one.  They count as ``FREQUENT``, in every
+    partition alike, which only puts them last in the order of shingles.
+    """
+    waiting, first = None, True
+    for batch in batches:
+        doc, n, shingle = (batch.column(c).to_numpy() for c in ("doc", "n", "shingle"))
+        if waiting:
+            doc, n, shingle = (np.concatenate(pair) for pair in zip(waiting, (doc, n, shingle)))
+        if not len(shingle):
+            continue
+        begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        times = np.diff(begins)  # the last shingle waits for its other rows
+        if first and len(times):
+            times[0], first = FREQUENT, False
+        done, times = begins[-1], np.repeat(times, np.diff(begins))
+        waiting = doc[done:], n[done:], shingle[done:]
+        met = times > 1
+        columns = [doc[:done][met], n[:done][met], shingle[:done][met], times[met]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _COUNTED)
+    if waiting:
+        columns = [*waiting, np.full(len(waiting[0]), FREQUENT)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _COUNTED)
+
+
 def _rare_shingles(segments: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, as many as one must share with any similar set, with their ``place``.
 
     Shingles of one set only take places but aren't returned, as they meet nothing.
     """
     rows = segments.select("doc", "n", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    known = rows.join(counts, "shingle").groupBy("doc", "n").agg(
+    # one pass over sorted rows counts them, so they are shuffled once; ranges split a shingle that very many sets have
+    ranged = rows.repartitionByRange("shingle", "doc").sortWithinPartitions("shingle", "doc")
+    counted = ranged.mapInArrow(_counted, ", ".join(f"{name} long" for name in _COUNTED))
+    known = counted.groupBy("doc", "n").agg(
         F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("known")
     )
     # of n shingles, ceil(n * percent / 100) are in any similar set
@@ -218,6 +251,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = staged(rows.mapInArrow(_describe(size), schema), "shingle-sets")
     kinds = sets.where("n > 0").groupBy("k1", "k2", "n").agg(F.min("doc").alias("first"))
     kinds = staged(kinds, "set-kinds")
+    free_shuffle_files(docs.sparkSession)
 
     cut = rows.select("text").mapInArrow(_cut(size, percent), "k1 long, fragments array<long>")
     fragments = cut.select("k1", F.explode("fragments").alias("fragment"))
