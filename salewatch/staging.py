@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from salewatch.session import checkpoint_root
 
 
+#: Has Spark delete a query's shuffle files when it ends, rather than when the driver's JVM collects its plan.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name in the shared checkpoint folder, which every executor can reach."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -18,10 +22,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and read it back.
 
     The result has no lineage, so a lost executor costs no recomputation of
-    earlier steps, and Spark knows its real size when it plans joins.
+    earlier steps, and Spark knows its real size when it plans joins.  The
+    shuffle files of the steps before it are deleted right after the write, which
+    keeps a job of many steps from filling the executors' disks.
     """
-    path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = shared_folder(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -31,13 +42,3 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = files.listStatus(folder) if files.exists(folder) else []
     return [status.getPath().getName() for status in found if status.isDirectory()]
-
-
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of jobs that have ended.
-
-    It does so once the driver's JVM has collected their plans.  A driver that
-    only waits for its executors rarely collects anything, so a job of many steps would keep
-    the files of all of them until its end.
-    """
-    spark.sparkContext._jvm.System.gc()
