@@ -37,8 +37,8 @@ SURE = 0
 #: Ids that may be broadcast to select texts (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
-#: Stands for the number of sets that have a shingle where it isn't counted.
-FREQUENT = 1 << 40
+#: Stands for the number of sets that have a shingle where one partition can't tell.
+EDGE = -1
 
 _COUNTED = ["doc", "n", "shingle", "times"]
 _SETS = pa.schema([(name, pa.int64()) for name in ("doc", "doc_id", "n", "k1", "k2")])
@@ -195,8 +195,7 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with the number of rows that have their shingle, from rows sorted by shingle; those alone with it are left out.
 
-    The first and last shingle of a partition may go on in another one.  They count as ``FREQUENT``, in every
-    partition alike, which only puts them last in the order of shingles.
+    The first and last shingle of a partition may go on in another one; they get ``EDGE`` instead of a number.
     """
     waiting, first = None, True
     for batch in batches:
@@ -208,14 +207,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
         times = np.diff(begins)  # the last shingle waits for its other rows
         if first and len(times):
-            times[0], first = FREQUENT, False
+            times[0], first = EDGE, False
         done, times = begins[-1], np.repeat(times, np.diff(begins))
         waiting = doc[done:], n[done:], shingle[done:]
-        met = times > 1
+        met = times != 1
         columns = [doc[:done][met], n[:done][met], shingle[:done][met], times[met]]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _COUNTED)
     if waiting:
-        columns = [*waiting, np.full(len(waiting[0]), FREQUENT)]
+        columns = [*waiting, np.full(len(waiting[0]), EDGE)]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], _COUNTED)
 
 
@@ -226,9 +225,13 @@ def _rare_shingles(segments: DataFrame, percent: int) -> DataFrame:
     """
     rows = segments.select("doc", "n", F.explode("shingles").alias("shingle"))
     # one pass over sorted rows counts them, so they are shuffled once; ranges split a shingle that very many sets have
-    ranged = rows.repartitionByRange("shingle", "doc").sortWithinPartitions("shingle", "doc")
+    parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number, so both uses have the same edges
+    ranged = rows.repartitionByRange(parts, "shingle", "doc").sortWithinPartitions("shingle", "doc")
     counted = ranged.mapInArrow(_counted, ", ".join(f"{name} long" for name in _COUNTED))
-    known = counted.groupBy("doc", "n").agg(
+    # two shingles of each partition at most
+    edges = counted.where(F.col("times") == EDGE).groupBy("shingle").agg(F.count("*").alias("in_all"))
+    whole = counted.join(F.broadcast(edges), "shingle", "left").withColumn("times", F.coalesce("in_all", "times"))
+    known = whole.where("times > 1").groupBy("doc", "n").agg(
         F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("known")
     )
     # of n shingles, ceil(n * percent / 100) are in any similar set
