@@ -9,7 +9,8 @@ summed per pair.
 
 Only links between texts of different components matter for the result.  So a first
 round links each document to the best of its neighbours, and the second one looks
-only at pairs that are still apart; a large group of near copies never gives all its pairs.
+only at pairs that are still apart.  Each set also has a bitmap that tells how many shingles two
+sets differ in at least; pairs that differ in too many drop out before they leave the join.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ LEAST = -(2**63)
 CLASS_RATIO = 1.4
 #: Fragments in which the overlaps of a pair are counted.
 COUNTED_FRAGMENTS = 8
+#: Bits in the bitmap of a set.
+BITMAP = 1024
 #: Stands for a fragment of sets that are compared in any case.
 SURE = 0
 #: Ids that may be broadcast to select texts (8 bytes each); more are joined by a shuffle.
@@ -54,10 +57,10 @@ def shingle_sets(text: pa.Array, size: int) -> list[np.ndarray]:
             sets.append(np.unique(hashes[a:b]))
             continue
         few = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-        total = np.uint64(len(few))
+        total = np.array([len(few)], np.uint64)
         for word in few:
-            total = mix(np.array([total + word]))[0]
-        sets.append(np.array([total] if len(few) else [], np.uint64))
+            total = mix(total + word)
+        sets.append(total if len(few) else np.zeros(0, np.uint64))
     return sets
 
 
@@ -160,9 +163,18 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(k1[fragment == fragment[-1]]))], ["k1"])
 
 
+def _bitmap(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``BITMAP`` bins, whether the set has an odd number of hashes there.
+
+    A hash that only one of two sets has changes one bit, so the bitmaps differ in no more bits than the sets in hashes.
+    """
+    odd = np.bincount((hashes & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _segments(size: int):
-    """Each chosen text's shingles, cut into ``COUNTED_FRAGMENTS`` ranges of the hash order."""
-    names = ["doc", "n", "fragment", "shingles"]
+    """Each chosen text's shingles, cut into ``COUNTED_FRAGMENTS`` ranges of the hash order; the first has its bitmap."""
+    names = ["doc", "n", "fragment", "shingles", "bitmap"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -173,9 +185,11 @@ def _segments(size: int):
                     continue  # another row with the same id
                 cuts = np.searchsorted(hashes, [np.uint64((i << 64) // COUNTED_FRAGMENTS) for i in range(1, COUNTED_FRAGMENTS)])
                 parts = np.split(hashes.view(np.int64), cuts)
-                rows += [(doc, len(hashes), i, part) for i, part in enumerate(parts) if len(part)]
+                filled = [(i, part) for i, part in enumerate(parts) if len(part)]
+                bitmaps = [_bitmap(hashes), *[None] * len(filled)]
+                rows += [(doc, len(hashes), i, part, bits) for (i, part), bits in zip(filled, bitmaps)]
             if rows:
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+                types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return run
@@ -242,6 +256,25 @@ def _rare_shingles(segments: DataFrame, percent: int) -> DataFrame:
     return picked.select(F.col("col.shingle").alias("shingle"), "doc", "n", (F.col("own") + F.col("pos")).alias("place"))
 
 
+def _pairs_apart(rare: DataFrame, segments: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of different ``groups`` that may be similar enough, by their rarest shingles and bitmaps."""
+    placed = rare.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc"))
+    # most shingles lie within one group and have no pairs to offer
+    between = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    bitmaps = segments.where("bitmap IS NOT NULL").select("doc", "bitmap").dropDuplicates(["doc"])
+    placed = staged(placed.join(between.select("shingle"), "shingle", "left_semi").join(bitmaps, "doc"), "shingles-between-groups")
+    x, y = placed.alias("x"), placed.alias("y")
+    both = F.col("x.n") + F.col("y.n")
+    longest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))  # what both can still share from here on
+    apart = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
+    enough = longest * (100 + percent) >= percent * both
+    bits = [F.bit_count(F.col("x.bitmap")[i].bitwiseXOR(F.col("y.bitmap")[i])) for i in range(BITMAP // 64)]
+    close = sum(bits[1:], bits[0]) * (100 + percent) <= both * (100 - percent)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough & close)
+    return pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -263,7 +296,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     chosen = staged(chosen, "candidates")
     few = chosen.count() <= BROADCAST_IDS
     texts = rows.select("doc", "text").join(F.broadcast(chosen) if few else chosen, "doc")
-    segments = texts.mapInArrow(_segments(size), "doc long, n long, fragment int, shingles array<long>")
+    segments = texts.mapInArrow(_segments(size), "doc long, n long, fragment int, shingles array<long>, bitmap array<long>")
     segments = staged(segments, "segments")
 
     rare = staged(_rare_shingles(segments, percent), "rare-shingles")
@@ -273,14 +306,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     links = staged(_linked(best.select("a", F.col("doc").alias("b")), segments, percent), "first-links")
     groups = staged(connected_components(links), "first-groups")
 
-    placed = rare.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc"))
-    x, y = placed.alias("x"), placed.alias("y")
-    longest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))  # what both can still share from here on
-    apart = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))
-    enough = longest * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough)
-    pairs = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    pairs = _pairs_apart(rare, segments, groups, percent)
     links = links.unionByName(_linked(pairs, segments, percent))
 
     labels = connected_components(links).withColumnRenamed("node", "first")

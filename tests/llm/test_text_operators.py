@@ -106,6 +106,37 @@ def test_similar_documents(docs, nothing, texts, size, percent):
     assert ngram_join.similar_documents(nothing).count() == 0
 
 
+def test_bitmaps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(0)
+    for n, changed in [(1, 1), (50, 0), (50, 7), (3000, 400)]:
+        one, new = np.split(rng.integers(0, 1 << 63, n + changed, np.uint64), [n])
+        two = np.concatenate([one[changed:], new])
+        apart = np.bitwise_count(ngram_join._bitmap(one) ^ ngram_join._bitmap(two)).sum()
+        assert apart <= 2 * changed and (apart > 0) == (changed > 0)
+
+
+def test_groups_of_edited_copies_at_the_threshold(spark):
+    """Copies with one to four edits each are linked in chains, and only some of them."""
+    base = prose(300, 110)
+    rng = np.random.default_rng(1)
+    texts = []
+    for i in range(150):
+        own = [*base]
+        for at in rng.choice(len(own), 1 + i % 4, replace=False):
+            own[at] = f"edit{rng.integers(40)}"
+        texts.append(own)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in texts]
+    group = list(range(len(texts)))
+    for _ in range(8):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(rows, 5, 80).collect()}
+    assert found == dict(enumerate(group)) and 1 < len(set(group)) < len(texts)
+
+
 def test_one_row_of_each_group_of_copies_is_kept(spark):
     one, two, three, four = (" ".join(prose(i, 60)) for i in range(200, 204))
     rows = [(None, one), (1, one), (2, f"{one} more"), (3, two), (3, two), (4, two), (5, three), (5, four), (6, four), (7, ""), (8, None)]
