@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salewatch.llm.columns import unused_names
 from salewatch.llm.staging import staged
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -184,18 +185,19 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int =
     See :func:`keep_bitmaps` for the rule.  All rows stay; a document may end up
     with an empty text.  Columns named ``n_lines`` and ``n_dropped`` are replaced.
     """
-    bitmaps = keep_bitmaps(docs, min_chars, min_docs).withColumnsRenamed({"doc": "_doc", "row_key": "_key"})
-    keyed = docs.drop("n_lines", "n_dropped").withColumn("_row", F.xxhash64("doc_id", "text"))
-    own = F.coalesce(F.col("doc_id"), F.lit(-(2**63))) == F.col("_doc")
-    joined = keyed.join(bitmaps, own & (F.col("_row") == F.col("_key")), "left")
+    doc, key, bitmap, row, kept_part = unused_names(docs, "doc", "key", "bitmap", "row", "kept")
+    bitmaps = keep_bitmaps(docs, min_chars, min_docs).withColumnsRenamed({"doc": doc, "row_key": key, "bitmap": bitmap})
+    keyed = docs.drop("n_lines", "n_dropped").withColumn(row, F.xxhash64("doc_id", "text"))
+    own = F.coalesce(F.col("doc_id"), F.lit(-(2**63))) == F.col(doc)
+    joined = keyed.join(bitmaps, own & (F.col(row) == F.col(key)), "left")
     # texts that lose nothing stay out of Python
     text = F.coalesce(F.col("text"), F.lit(""))
-    kept = joined.withColumn("_kept", _kept_lines(F.when(F.col("bitmap").isNotNull(), text), F.col("bitmap")))
+    kept = joined.withColumn(kept_part, _kept_lines(F.when(F.col(bitmap).isNotNull(), text), F.col(bitmap)))
     n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     own_columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    texts = [F.coalesce("_kept.text", text).alias(c) if c == "text" else F.col(c) for c in own_columns]
+    texts = [F.coalesce(f"{kept_part}.text", text).alias(c) if c == "text" else F.col(f"`{c}`") for c in own_columns]
     return kept.select(
         *texts,
-        F.coalesce("_kept.n_lines", n_lines.cast("long")).alias("n_lines"),
-        F.coalesce("_kept.n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
+        F.coalesce(f"{kept_part}.n_lines", n_lines.cast("long")).alias("n_lines"),
+        F.coalesce(f"{kept_part}.n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
     )

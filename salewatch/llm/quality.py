@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salewatch.llm.words import split_words, text_slices
 
@@ -162,19 +163,18 @@ def fit(
     return model
 
 
-def _map_features(docs: DataFrame, kept: list[str], model: AdditiveModel | None) -> DataFrame:
-    """``kept`` columns of ``docs`` with the features of ``text``, or with the score that ``model`` gives them."""
+def _map_features(docs: DataFrame, kept: list[str], model: AdditiveModel | None, name: str) -> DataFrame:
+    """``kept`` columns of ``docs`` and as ``name`` the features of ``text``, or the score that ``model`` gives them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             x = features(batch.column("text"))
-            new = {"features": pa.array(list(x))} if model is None else {"score": pa.array(model.scores(x))}
-            own = {name: batch.column(name) for name in kept}
-            yield pa.RecordBatch.from_pydict(own | new)
+            new = pa.array(list(x) if model is None else model.scores(x))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), new], [*kept, name])
 
     rows = docs.select(*kept, *[c for c in ["text"] if c not in kept])
-    types = [f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in kept]
-    return rows.mapInArrow(run, ", ".join([*types, "features array<double>" if model is None else "score double"]))
+    new_type = T.ArrayType(T.DoubleType()) if model is None else T.DoubleType()
+    return rows.mapInArrow(run, T.StructType([*(rows.schema[c] for c in kept), T.StructField(name, new_type)]))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> AdditiveModel:
@@ -187,14 +187,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_0
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").alias("_label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # max_rows rows
-    found = _map_features(rows, ["doc_id", "_label"], None).toPandas().sort_values("doc_id", kind="stable")
+    found = _map_features(rows, ["doc_id", "_label"], None, "features").toPandas().sort_values("doc_id", kind="stable")
     x = np.stack(found["features"]) if len(found) else np.zeros((0, len(FEATURES)))
     return fit(x, found["_label"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, kept: list[str] | None = None) -> DataFrame:
-    """``kept`` columns of ``docs`` (``doc_id`` if none are named) with ``score``, from 0 to 1 (good).
+def score_quality(docs: DataFrame, model: AdditiveModel, kept: list[str] | None = None, name: str = "score") -> DataFrame:
+    """``kept`` columns of ``docs`` (``doc_id`` if none are named) with the quality as ``name``, from 0 to 1 (good).
 
-    Null and empty texts get the score of a text without words.
+    Null and empty texts get the score of a text without words.  A kept column that is called ``name`` is replaced.
     """
-    return _map_features(docs, kept or ["doc_id"], model)
+    return _map_features(docs, [c for c in kept or ["doc_id"] if c != name], model, name)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salewatch.llm.columns import unused_names
+
 #: Rows are numbered within this many hash groups, whose sizes are then summed up.
 GROUPS = 4096
 ROUNDS = 6
@@ -51,14 +53,15 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row_number") -> Da
     Rows are grouped by a hash of ``order`` and numbered by ``order`` within
     their group.  Rows equal in ``order`` get different numbers, in any order.
     """
-    keyed = df.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(GROUPS)))
-    everything = Window.orderBy("_group")
-    sizes = keyed.groupBy("_group").agg(F.count("*").alias("_n"))
-    offsets = sizes.select("_group", (F.sum("_n").over(everything) - F.col("_n")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_group").orderBy(*order)) - 1
+    group, before, place_within = unused_names(df, "group", "before", "within")
+    keyed = df.withColumn(group, F.pmod(F.xxhash64(*order), F.lit(GROUPS)))
+    everything = Window.orderBy(group)
+    sizes = keyed.groupBy(group).agg(F.count("*").alias("n"))
+    offsets = sizes.select(group, (F.sum("n").over(everything) - F.col("n")).alias(before))
+    within = F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1
     # offsets has GROUPS rows at most
-    numbered = keyed.withColumn("_within", within).join(F.broadcast(offsets), "_group")
-    return numbered.withColumn(name, F.col("_before") + F.col("_within")).drop("_group", "_within", "_before")
+    numbered = keyed.withColumn(place_within, within).join(F.broadcast(offsets), group)
+    return numbered.withColumn(name, F.col(before) + F.col(place_within)).drop(group, place_within, before)
 
 
 def shuffled_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -69,11 +72,12 @@ def shuffled_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0)
     ``row_number`` are replaced.
     """
     rows = df.count()
+    (position,) = unused_names(df, "place")
     at = place(F.col("row_number"), F.lit(max(rows, 1)).cast("long"), seed)
-    placed = number_rows(df.drop("shard", "slot", "row_number"), order).withColumn("_place", at)
+    placed = number_rows(df.drop("shard", "slot", "row_number"), order).withColumn(position, at)
     return placed.withColumns(
         {
-            "shard": F.pmod(F.col("_place"), F.lit(shards)).cast("int"),
-            "slot": F.floor(F.col("_place") / shards).cast("long"),
+            "shard": F.pmod(F.col(position), F.lit(shards)).cast("int"),
+            "slot": F.floor(F.col(position) / shards).cast("long"),
         }
-    ).drop("_place")
+    ).drop(position)

@@ -146,6 +146,25 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
     assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 
+def test_stages_and_operators_leave_columns_of_any_name_alone(spark, tmp_path):
+    """Extra columns called like helper columns come back as they were; the texts are made up."""
+    own = ["bitmap", "doc", "key", "row", "kept", "score", "n_lines", "n_dropped", "group", "before", "within", "place", "_doc", "_row"]
+    shared = "a line that three documents have in common"
+    texts = [(i, f"{' '.join(prose(i + 400, 40))}\n{shared}") for i in range(5)] + [(5, None), (6, "")]
+    rows = [(i, t, len(t or ""), *[f"{c}{i}" for c in own]) for i, t in texts]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string, n_chars long", *[f"{c} string" for c in own]]))
+    spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, " ".join(prose(402, 40)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {i: tuple(f"{c}{i}" for c in own) for i, _ in texts}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        found = {r["doc_id"]: tuple(r[c] for c in own) for r in kept.collect()}
+        assert found.items() <= expected.items() and len(found) >= 2, name
+    placed = sharding.shuffled_shards(docs, ["doc_id"], shards=2)
+    assert {r["doc_id"]: tuple(r[c] for c in own) for r in placed.collect()} == expected
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
