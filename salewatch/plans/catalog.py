@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from salewatch.plans import approx, baskets, customers, delivery, demographics, geography, products, quality, returns, sales
-from salewatch.plans import loyalty, summary, uplift
+from salewatch.plans import forecast, loyalty, summary, uplift
 
 Report = Callable[..., DataFrame]
 
@@ -99,6 +99,7 @@ EXTRA_REPORTS: dict[str, Report] = {
     "parcels_in_transit": delivery.parcels_in_transit,
     "trailing_return_rate": returns.trailing_return_rate,
     "campaign_uplift_range": uplift.campaign_uplift_range,
+    "demand_forecast": forecast.demand_forecast,
     "regional_product_demand": geography.regional_product_demand,
 }
 
