@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salewatch.session import checkpoint_root
 
 
-#: Has Spark delete a query's shuffle files when it ends, rather than when the driver's JVM collects its plan.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a step is written, Spark deletes its shuffle files when it ends, rather than when the driver's JVM collects its
+#: plan, and hands rows to Python in batches of a few megabytes; whole texts would fill an executor's memory otherwise.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,12 +31,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     keeps a job of many steps from filling the executors' disks.
     """
     path, conf = shared_folder(df.sparkSession, purpose), df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES, "false")
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {name: conf.get(name, None) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            conf.set(name, value)
         df.write.parquet(path)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
