@@ -56,8 +56,9 @@ class ChangeLog:
                 .groupBy(*self.key_names)
                 .agg(*[F.sum(m).cast("bigint").alias(m) for m in self.measures])
             )
-            # Bounded by the number of result keys, so one file per batch.
-            changes.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, f"{BATCH}={batch_id}"))
+            # Bounded by the number of result keys, so one file per batch.  The sums end before their rows are
+            # put together: with coalesce, one task would hold the hash tables of all partitions.
+            changes.repartition(1).write.mode("overwrite").parquet(os.path.join(self.root, f"{BATCH}={batch_id}"))
 
         return write
 

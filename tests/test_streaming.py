@@ -212,6 +212,26 @@ def test_change_log_rerun_of_a_batch_replaces_it(spark, scratch_dir, batches):
     assert {tuple(r) for r in log.current(spark).collect()} == {("a", 3), ("b", 4)}
 
 
+def test_change_log_sums_in_more_than_one_task(spark, scratch_dir):
+    """One task must not hold the sums of all shuffle partitions, though a batch ends in one file."""
+    log = streaming.ChangeLog(os.path.join(scratch_dir, "log"), [T.StructField("k", T.LongType())], ["n"])
+    batch = spark.range(40, numPartitions=2).selectExpr("id % 10 AS k", "1 AS n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.sparkContext.setJobGroup(scratch_dir, "change log")
+    try:
+        log.writer(lambda b: b)(batch, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [i for job in tracker.getJobIdsForGroup(scratch_dir) for i in tracker.getJobInfo(job).stageIds]
+    assert 5 in [tracker.getStageInfo(i).numTasks for i in stages]
+    assert {tuple(r) for r in log.current(spark).collect()} == {(k, 4) for k in range(10)}
+
+
 def _promised(oid, promise, loaded, delivered=None):
     return (oid, oid % 7, 1, T0, promise, delivered, "UPI", None if oid % 5 == 0 else "Quickcart", "560001", loaded)
 
