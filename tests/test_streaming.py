@@ -232,6 +232,27 @@ def test_change_log_sums_in_more_than_one_task(spark, scratch_dir):
     assert {tuple(r) for r in log.current(spark).collect()} == {(k, 4) for k in range(10)}
 
 
+@pytest.mark.parametrize("whole_every", [2, 16])
+def test_first_orders_for_many_batches(spark, scratch_dir, monkeypatch, whole_every):
+    """Five batches, each run twice; customer 1 moves to earlier days again and again."""
+    monkeypatch.setattr("salewatch.streaming.first_orders.WHOLE_EVERY", whole_every)
+    day = lambda n: datetime(2024, 9, n, 12)
+    batches = [
+        [(1, day(20)), (2, day(20)), (None, day(7)), (3, None)],
+        [(1, day(18)), (1, day(19)), (2, day(21))],
+        [(1, day(19)), (3, day(4))],
+        [(1, day(2)), (None, day(8))],
+        [(1, day(3)), (2, day(2)), (4, day(2))],
+    ]
+    firsts = streaming.FirstOrders(scratch_dir)
+    for batch_id, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "customer_id long, order_timestamp timestamp_ntz")
+        firsts.write(batch, batch_id)
+        firsts.write(batch, batch_id)
+    got = {r[0]: r[1] for r in streaming.new_customers_by_day(spark, scratch_dir).collect()}
+    assert got == {date(2024, 9, 2): 3, date(2024, 9, 4): 1, date(2024, 9, 7): 1}
+
+
 def _promised(oid, promise, loaded, delivered=None):
     return (oid, oid % 7, 1, T0, promise, delivered, "UPI", None if oid % 5 == 0 else "Quickcart", "560001", loaded)
 
