@@ -2,13 +2,12 @@
 
 Every counter follows the same shape: a stateful streaming step decides what
 each arriving row changes (a first sighting of an order id, an order taken
-back by a return), the change log
-sink sums those changes per result key and micro-batch, and ``current`` sums
-the log into the result.  Replays count once and late rows still count,
-however late, because no watermark ever closes a key: the state keeps every
-order id seen.  That state grows with the number of ids, so on a
-cluster it belongs in the RocksDB state store (``STATE_STORE_CONF``), which
-keeps it on local disk and in the checkpoint instead of on the JVM heap.
+back by a return), the change log sink sums those changes per result key and
+micro-batch, and ``current`` sums the log into the result.  Replays count once
+and late rows still count, however late, because no watermark ever closes a
+key: the state keeps every order id seen.  That state grows with the number of
+ids, so new counters keep it in the RocksDB state store (``STATE_STORE_CONF``),
+on local disk and in the checkpoint instead of on the JVM heap.
 
 ``start_*`` functions start a query and return its handle; ``run_to_end``
 processes what the feeds hold now and stops, for scheduled runs.  A query
@@ -30,11 +29,15 @@ from salewatch.functions.numeric import round_ratio
 from salewatch.operators.delivery import is_late
 from salewatch.streaming.changes import ChangeLog
 
-# Keeps per-id state on local disk and in the checkpoint rather than on the heap.
+# Keeps per-id state on local disk and in the checkpoint rather than on the heap, within a fixed
+# amount of memory per executor; a micro-batch stores only what it changed.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +52,16 @@ def _start(
 ) -> StreamingQuery:
     writer = changes.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-    return writer.foreachBatch(log.writer(to_changes)).start()
+    # a query takes these settings over when it starts; the session's own win
+    conf = changes.sparkSession.conf
+    added = {k: v for k, v in STATE_STORE_CONF.items() if conf.get(k, None) is None}
+    try:
+        for key, value in added.items():
+            conf.set(key, value)
+        return writer.foreachBatch(log.writer(to_changes)).start()
+    finally:
+        for key in added:
+            conf.unset(key)
 
 
 def first_sightings(orders: DataFrame) -> DataFrame:

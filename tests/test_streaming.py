@@ -232,6 +232,16 @@ def test_change_log_sums_in_more_than_one_task(spark, scratch_dir):
     assert {tuple(r) for r in log.current(spark).collect()} == {(k, 4) for k in range(10)}
 
 
+def test_counters_keep_their_ids_off_the_heap(spark, scratch_dir):
+    feeds = _Feeds(spark, scratch_dir)
+    feeds.write(0)
+    out, ckpt = streaming.folders(scratch_dir, "counter")
+    query = streaming.start_late_by_partner(feeds.stream(feeds.orders, "shop_orders"), out, ckpt, trigger=CATCH_UP)
+    streaming.run_to_end(query)
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.mark.parametrize("whole_every", [2, 16])
 def test_first_orders_for_many_batches(spark, scratch_dir, monkeypatch, whole_every):
     """Five batches, each run twice; customer 1 moves to earlier days again and again."""
