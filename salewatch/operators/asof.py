@@ -21,9 +21,10 @@ def next_event(
     asked = points.withColumns({"__moment": F.col(at), "__event": F.lit(None).cast(events.schema[ts].dataType)})
     known = events.where(F.col(ts).isNotNull()).select(key, F.col(ts).alias("__moment"), F.col(ts).alias("__event"))
     both = asked.withColumn("__point", F.lit(True)).unionByName(
-        known.distinct().withColumn("__point", F.lit(False)), allowMissingColumns=True
+        known.withColumn("__point", F.lit(False)), allowMissingColumns=True
     )
-    sliced = both.withColumn("__slice", F.date_trunc(slice_by, moment))
+    # dealt out before anything is summed up: a task that reads a large file would else hold most of its rows in a hash table
+    sliced = both.withColumn("__slice", F.date_trunc(slice_by, moment)).repartition(key, "__slice")
     # latest first, and points ahead of events at the same moment, so that only later events come before a point
     later = Window.partitionBy(key, "__slice").orderBy(moment.desc(), F.col("__point").desc())
     within = sliced.withColumn("__next", F.min("__event").over(later.rowsBetween(Window.unboundedPreceding, -1)))

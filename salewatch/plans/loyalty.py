@@ -50,7 +50,9 @@ def next_order_after_return(spark: SparkSession, tables: ShopTables | str) -> Da
     Both are null for customers who didn't come back and for returns without a time.
     """
     t = ShopTables.resolve(spark, tables)
-    buyers = t.shop_orders.select("order_id", "customer_id").dropDuplicates(["order_id"])
+    # returned orders only, before their copies are dropped: that leaves few ids to keep in memory
+    buyers = t.shop_orders.select("order_id", "customer_id").join(t.order_returns, "order_id", "left_semi")
+    buyers = buyers.dropDuplicates(["order_id"])
     returned = t.order_returns.join(buyers, "order_id").drop("order_id")
     orders = t.shop_orders.select("customer_id", "order_timestamp")
     found = next_event(returned, orders, "customer_id", "returned_at", "order_timestamp", "next_order_timestamp")

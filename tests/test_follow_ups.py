@@ -28,6 +28,17 @@ def test_next_event_is_the_earliest_later_one(spark):
     }
 
 
+def test_next_event_deals_rows_out_before_summing_them_up(spark):
+    """Sums over a whole file's rows would fill a task's memory, since hardly any share a customer and day."""
+    points = spark.createDataFrame([(1, datetime(2024, 9, 1))], "who int, at timestamp_ntz")
+    events = spark.createDataFrame([(1, datetime(2024, 9, 2))] * 2, "who int, ts timestamp_ntz")
+    found = next_event(points, events, "who", "at", "ts", "next")
+    assert [r["next"] for r in found.collect()] == [datetime(2024, 9, 2)]
+    lines = [x.strip(" :+-") for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    sums = [i for i, line in enumerate(lines) if line.startswith("Aggregate")]
+    assert sums and all("RepartitionByExpression" in lines[i + 1] for i in sums)
+
+
 def test_uplift_range_holds_the_middle_of_other_redraws(spark):
     """Redraws the days again with numpy and counts how many fall outside."""
     root = os.path.join(data_root(), "sf0.001")
