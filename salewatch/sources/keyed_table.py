@@ -9,7 +9,7 @@ changes, or when its rows are spread over ``MOST_FOLDERS`` folders.
 Layout under ``root``::
 
     b<batch>/__kind=new/__part=<n>/      rows with new keys
-    b<batch>/__kind=changed/__part=<n>/  rows that replace others, which tell the partitions to write anew
+    b<batch>/__kind=known/__part=<n>/    rows with stored keys; those that differ tell the partitions to write anew
     b<batch>/__kind=whole/__part=<n>/    all rows of a partition written anew
     _commits/                            one JSON row per committed batch
 
@@ -120,17 +120,29 @@ class KeyedTable:
         best = rows.groupBy(self.key).agg(F.max_by(F.struct(*cols), rank).alias("__row"))
         return best.select("__row.*")
 
-    def _compared(self, latest: DataFrame, old_paths: list[str]) -> DataFrame:
-        """Incoming rows with a new key (``__kind`` is ``new``) or that replace a different row (``changed``)."""
+    def _told_apart(self, latest: DataFrame, old_paths: list[str]) -> DataFrame:
+        """Incoming rows with ``__kind``: whether their key is ``new`` or ``known``.  Of stored rows only the keys are shuffled."""
+        known = self.spark.read.schema(self.schema).parquet(*old_paths).select(F.col(self.key).alias("__key"))
+        both = latest.join(known, F.col(self.key) == F.col("__key"), "left")
+        return both.withColumn("__kind", F.when(F.col("__key").isNull(), "new").otherwise("known")).drop("__key")
+
+    def _changed(self, folder: str, partitions: dict[int, list[str]]) -> set[int]:
+        """The partitions in which a row of ``folder`` replaces a different one.
+
+        Spark knows the folder's size.  It is small where a feed repeats few rows, and stored rows then stay in place.
+        """
+        parts = sorted(self._parts(folder))
+        if not parts:
+            return set()
         cols = [f.name for f in self.schema.fields]
-        known = self.spark.read.schema(self.schema).parquet(*old_paths).select(
+        again = self.spark.read.schema(self.schema).parquet(os.path.join(self.root, folder))
+        stored = self.spark.read.schema(self.schema).parquet(*self._paths(partitions, parts)).select(
             F.col(self.key).alias("__key"), F.struct(*cols).alias("__old")
         )
         replaces = F.col(self.order) >= F.col(f"__old.{self.order}") if self.order else F.lit(True)
-        both = latest.join(known, F.col(self.key) == F.col("__key"), "left")
-        changed = replaces & ~F.struct(*cols).eqNullSafe(F.col("__old"))
-        kind = F.when(F.col("__key").isNull(), "new").when(changed, "changed")
-        return both.select(*cols, kind.alias("__kind")).where("__kind IS NOT NULL")
+        differs = replaces & ~F.struct(*cols).eqNullSafe(F.col("__old"))
+        found = again.join(stored, F.col(self.key) == F.col("__key")).where(differs)
+        return {row[0] for row in found.select(F.coalesce(self.partition(), F.lit(-1))).distinct().collect()}
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         keyed = rows.withColumn("__part", F.coalesce(self.partition(), F.lit(-1)))
@@ -168,9 +180,9 @@ class KeyedTable:
 
         latest, old_paths = self._latest_per_key(new), self._paths(partitions, touched)
         folder = f"b{batch:012d}"
-        self._write(self._compared(latest, old_paths) if old_paths else latest.withColumn("__kind", F.lit("new")), folder)
+        self._write(self._told_apart(latest, old_paths) if old_paths else latest.withColumn("__kind", F.lit("new")), folder)
         added, whole = self._parts(f"{folder}/__kind=new"), f"{folder}/__kind=whole"
-        redone = self._parts(f"{folder}/__kind=changed") | {p for p in touched if len(partitions.get(p, [])) >= MOST_FOLDERS}
+        redone = self._changed(f"{folder}/__kind=known", partitions) | {p for p in touched if len(partitions.get(p, [])) >= MOST_FOLDERS}
         if redone:
             old = self.spark.read.schema(self.schema).parquet(*self._paths(partitions, sorted(redone)))
             both = old.withColumn("__src", F.lit(0)).unionByName(new.where(part.isin(sorted(redone))))

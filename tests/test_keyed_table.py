@@ -40,6 +40,15 @@ def test_new_rows_are_added_and_changed_ones_replace(table):
     assert merged(table, 3, [(11, 2, None), (1, 1, "a")]) == merged(table, 4, [(2, 1, None)])
 
 
+def test_stored_rows_are_only_compared_with_rows_of_the_same_key(table):
+    merged(table, 0, [(i, 1, "a") for i in range(8)])
+    incoming = table.spark.createDataFrame([(2, 1, "a"), (9, 1, "new")], table.schema)
+    told = table._told_apart(incoming, table._paths(table.last_commit()["partitions"]))
+    assert {(r["id"], r["__kind"]) for r in told.collect()} == {(2, "known"), (9, "new")}
+    # of the stored rows, the join reads the keys alone
+    assert "ReadSchema: struct<id:bigint>" in told._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_small_batches_are_put_together(table):
     for batch in range(MOST_FOLDERS + 2):
         found = merged(table, batch, [(batch % 10, 1, "x"), (100 + batch, 1, "y")])
