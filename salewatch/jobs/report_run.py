@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import inspect
 import os
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,6 +49,25 @@ def finished_reports(spark: SparkSession, out: str, campaign: Campaign = DEFAULT
     return _run_folder(window, number - 1) if number else None
 
 
+@contextmanager
+def bucketed_by_order(spark: SparkSession, t: ShopTables) -> Iterator[ShopTables]:
+    """The tables with orders and returns stored in buckets of order ids, for as long as the block runs.
+
+    Most reports relate orders to their returns.  Without buckets each of them shuffles all orders anew.
+    """
+    buckets, run = int(spark.conf.get("spark.sql.shuffle.partitions")), uuid.uuid4().hex
+    names = {name: f"{name}_{run}" for name in ("shop_orders", "order_returns")}
+    try:
+        for name, stored in names.items():
+            # no campaign report asks when a row reached the feed
+            dealt = t.table(name).drop("loaded_at").repartition(buckets, "order_id")
+            dealt.write.format("parquet").option("compression", "zstd").bucketBy(buckets, "order_id").saveAsTable(stored)
+        yield t.replaced({name: spark.table(stored) for name, stored in names.items()})
+    finally:
+        for stored in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {stored}")
+
+
 def _takes_campaign(report) -> bool:
     return "campaign" in inspect.signature(report).parameters
 
@@ -76,8 +98,8 @@ def campaign_report_run(
     window = os.path.join(out or job_folder(spark, "campaign_reports", t.root), campaign.tag())
     folder = _run_folder(window, _first_unfinished(spark, window))
     names = list(CAMPAIGN_REPORTS)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(lambda n: _write_report(spark, t, folder, n, campaign), names))
+    with bucketed_by_order(spark, t) as stored, ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(lambda n: _write_report(spark, stored, folder, n, campaign), names))
     result = spark.createDataFrame(list(zip(names, counts)), _PROGRESS)
     result.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "_finished"))
     return result

@@ -22,8 +22,10 @@ def order_basket_types(spark: SparkSession, tables: ShopTables | str) -> DataFra
     typed = t.order_lines.select("order_id", "product_id").join(
         t.products.select("product_id", "product_type"), "product_id", "left"
     )
+    # a basket's lines take less room in a shuffle than sets of their types do
     return (
-        typed.groupBy("order_id")
+        typed.repartition("order_id")
+        .groupBy("order_id")
         .agg(F.min("product_id").alias("product_id"), distinct_list("product_type").alias("product_combo"))
         .orderBy("order_id")
     )

@@ -115,6 +115,10 @@ class ShopTables:
             return tables
         return cls(spark, root=str(tables))
 
+    def replaced(self, frames: dict[str, DataFrame]) -> "ShopTables":
+        """The same tables, with those in ``frames`` in place of their own."""
+        return ShopTables(self.spark, self.root, {**self._frames, **frames})
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")

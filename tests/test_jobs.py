@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from salewatch.jobs import reference_sql
 from salewatch.jobs.ingest import incremental_order_ingest, merge_order_feed, merge_return_feed, return_feed_merge
 from salewatch.jobs.outputs import write_order_facts, write_order_split
-from salewatch.jobs.report_run import campaign_report_run, finished_reports
+from salewatch.jobs.report_run import bucketed_by_order, campaign_report_run, finished_reports
 from salewatch.jobs.tables import load_campaign_tables
 from salewatch.plans.catalog import CAMPAIGN_REPORTS
 from salewatch.plans.customers import order_facts
@@ -155,3 +155,18 @@ def test_report_run_resumes_and_reruns(spark, tables_root, monkeypatch):
     assert spark.read.parquet(os.path.join(folder, names[0])).count() == rows[names[0]]
     campaign_report_run(spark, tables, out)
     assert len(calls) == 3 and finished_reports(spark, out) != folder  # a finished run is computed anew
+
+
+def test_reports_relate_orders_to_returns_without_a_shuffle(spark, odd):
+    tables = ShopTables(spark, odd)
+    before = {r.name for r in spark.catalog.listTables()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with bucketed_by_order(spark, tables) as stored:
+            kept = stored.shop_orders.join(stored.order_returns, "order_id", "left_anti")
+            assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.count() == tables.shop_orders.join(tables.order_returns, "order_id", "left_anti").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.name for r in spark.catalog.listTables()} == before
