@@ -29,14 +29,19 @@ from salewatch.functions.numeric import round_ratio
 from salewatch.operators.delivery import is_late
 from salewatch.streaming.changes import ChangeLog
 
-# Keeps per-id state on local disk and in the checkpoint rather than on the heap, within a fixed
-# amount of memory per executor; a micro-batch stores only what it changed.
+# Keeps per-id state on local disk and in the checkpoint rather than on the heap; a micro-batch
+# stores only what it changed.  Each state partition has its own small buffers and keeps its Bloom
+# filters (10 bits an id) in memory.  With one memory limit for an executor, filters are evicted
+# once there are many ids, and then every new id has to be looked up on disk.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.streaming.stateStore.rocksdb.maxWriteBufferNumber": "3",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "8",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

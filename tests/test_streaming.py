@@ -9,6 +9,7 @@ brute-force count over all rows.
 from __future__ import annotations
 
 import os
+import zipfile
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -242,6 +243,24 @@ def test_counters_keep_their_ids_off_the_heap(spark, scratch_dir):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_counters_keep_the_filters_of_their_ids_in_memory(spark, scratch_dir):
+    """A stored snapshot tells the options that a state partition ran with."""
+    feeds = _Feeds(spark, scratch_dir)
+    feeds.write(0)
+    out, ckpt = streaming.folders(scratch_dir, "counter")
+    snapshots = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    spark.conf.set(snapshots, "false")
+    try:
+        orders = feeds.stream(feeds.orders, "shop_orders")
+        streaming.run_to_end(streaming.start_late_by_partner(orders, out, ckpt, trigger=CATCH_UP))
+    finally:
+        spark.conf.unset(snapshots)
+    with zipfile.ZipFile(os.path.join(ckpt, "state", "0", "0", "1.zip")) as stored:
+        options = [stored.read(name).decode() for name in stored.namelist() if "OPTIONS" in name]
+    assert options and all("cache_index_and_filter_blocks=false" in text for text in options)
+    assert all("write_buffer_size=8388608" in text for text in options)
+
+
 @pytest.mark.parametrize("whole_every", [2, 16])
 def test_first_orders_for_many_batches(spark, scratch_dir, monkeypatch, whole_every):
     """Five batches, each run twice; customer 1 moves to earlier days again and again."""
