@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,19 +25,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salewatch.llm.staging import staged
-from salewatch.llm.words import text_slices
+from salewatch.llm.words import BLANKS, text_bytes, text_slices
 
 #: Words whose ids a Python worker remembers; it starts afresh when they are that many.
 REMEMBERED_WORDS = 1_000_000
 #: Documents of one length are ranked within this many hash groups.
 RANK_GROUPS = 64
 
+# kinds of bytes; a mark after a letter always begins a new token
+_OTHER, _BLANK, _LETTER, _MARK = range(4)
+
 
 class WordTokenizer:
-    """A tokenizer that drops white space, applied word by word with a memory of words.
+    """A tokenizer that drops white space and case, applied word by word with a memory of words.
 
-    White space ends a token here, so a text's ids are those of its words in a
-    row.  Most words of a corpus occur often, and only new ones are tokenised.
+    White space ends a token here, and so does a letter before a digit or a
+    punctuation mark: "Word," is "word" and ",".  A text's ids are those of its
+    words in a row.  Most words of a corpus occur often, and only new ones are
+    tokenised.
     """
 
     _kept: dict[str, "WordTokenizer"] = {}
@@ -47,7 +54,14 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.ids: dict[str, bytes] = {"": b""}
+        # tokens like <|endoftext|> stay whole, and only in their exact spelling
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = set((string.digits + string.punctuation).encode()) - set(b"".join(self.special))
+        kinds = np.full(256, _OTHER, np.uint8)
+        for kind, members in ((_BLANK, BLANKS), (_LETTER, string.ascii_letters.encode()), (_MARK, marks)):
+            kinds[list(members)] = kind
+        self.kinds = kinds.tobytes()
+        self.forget()
 
     @classmethod
     def at(cls, path: str) -> "WordTokenizer":
@@ -56,41 +70,72 @@ class WordTokenizer:
             cls._kept[path] = cls(path)
         return cls._kept[path]
 
+    def forget(self) -> None:
+        """Start afresh; the ids of word ``i`` are ``ids[bounds[i]:bounds[i + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Tokenise new words.  Words of letters only make one piece each, so many go in one call."""
         plain = [w for w in words if w.isalpha()]
+        other = [w for w in words if not w.isalpha()]
+        ids, sizes = [self.ids], []
         for at in range(0, len(plain), 64):
             group = plain[at : at + 64]
-            ids = self._encode([" ".join(group)])[0]
-            stops = np.flatnonzero(self.ends[ids]) + 1
+            found = self._encode([" ".join(group)])
+            stops = np.flatnonzero(self.ends[found[0]]) + 1
             if len(stops) == len(group):
-                pieces = np.split(ids, stops[:-1])
+                sizes += np.diff(stops, prepend=0).tolist()
             else:
-                pieces = self._encode(group)
-            self.ids.update((w, p.tobytes()) for w, p in zip(group, pieces))
-        other = [w for w in words if not w.isalpha()]
-        if other:
-            self.ids.update((w, p.tobytes()) for w, p in zip(other, self._encode(other)))
+                found = self._encode(group)
+                sizes += map(len, found)
+            ids += found
+        found = self._encode(other)
+        sizes += map(len, found)
+        self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate(ids + found)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64))
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in a row, and the bounds of each text among them."""
+        data, offsets = text_bytes(texts)
+        raw = data.tobytes()
+        lower = raw.lower()
+        if not any(token in lower for token in self.special):
+            raw = lower
+        kind = np.frombuffer(raw.translate(self.kinds), np.uint8)
+        inside = kind != _BLANK
+        begins = inside.copy()
+        begins[1:] &= (kind[:-1] == _BLANK) | ((kind[:-1] == _LETTER) & (kind[1:] == _MARK))
+        edge = offsets[offsets < len(kind)]
+        begins[edge] = inside[edge]
+        bounds = np.searchsorted(np.flatnonzero(begins), offsets)
+        packed = np.frombuffer(raw, np.uint8)[inside]
+        starts = np.append(np.flatnonzero(begins[inside]), len(packed))
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(packed))
+        return words.dictionary_encode(), bounds
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {"": b""}
-        new = {w for words in split for w in words} - self.ids.keys()
-        # "Word," and "word." share the ids of "word" with "Word"
-        ends = {w: w[-1] for w in new if w[-1] in ".," and w[:-1].isalpha() and w.isascii()}
-        stems = {w: (w[:-1] if w in ends else w) for w in new}
-        stems = {w: (s.lower() if s.isascii() else s) for w, s in stems.items()}
-        self.learn(({*stems.values()} | {*ends.values()}) - self.ids.keys())
-        self.ids.update({w: self.ids[s] + self.ids[ends.get(w, "")] for w, s in stems.items()})
-        look_up = self.ids.__getitem__
-        for words in split:
-            yield b"".join(map(look_up, words))
+        words, text_bounds = self.split(pa.array(texts, pa.large_string()))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            self.learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        word = numbers[words.indices.to_numpy()]
+        starts = self.bounds[word]
+        sizes = self.bounds[word + 1] - starts
+        at = np.concatenate([[0], np.cumsum(sizes)])  # where each word's ids begin among those of all texts
+        ids = self.ids[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
+        for start, end in pairwise(at[text_bounds].tolist()):
+            yield ids[start:end].tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int) -> DataFrame:

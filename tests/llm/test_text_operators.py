@@ -299,6 +299,34 @@ def test_word_tokenizer_equals_the_tokenizer(texts):
         assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_word_tokenizer_keeps_marks_and_special_tokens():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    parts = ["Word", "é", "3", ".", "'s", "'", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "\u0301", " ", "\t", "\u3000"]
+    made_up = ["".join(np.random.default_rng(i).choice(parts, 12)) for i in range(300)] + ["", " \n"]
+    tokenizer = Tokenizer.from_file(path)
+    for at in range(0, len(made_up), 5):
+        some = made_up[at : at + 5]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer.at(path).encode(some)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+
+
+def test_word_tokenizer_tokenises_a_word_once():
+    own = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, given = own.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Recorder()
+    list(own.encode(["Lantern lantern, LANTERN! lantern's", "lantern? lantern-like\tlantern"]))
+    list(own.encode(["lantern; lantern2"]))
+    assert " ".join(given).lower().count("lantern") == 1
+
+
 def test_histogram_packing_keeps_counts():
     counts = {1: 1000, 7: 13, 50: 21, 64: 3, 99: 5, 100: 2}
     patterns = packing.pack_histogram(counts, 100)
