@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salewatch.llm.staging import staged
-from salewatch.llm.words import BLANKS, text_bytes, text_slices
+from salewatch.llm.words import BLANKS, BLOCK_BYTES, text_bytes, text_slices
 
-#: Words whose ids a Python worker remembers; it starts afresh when they are that many.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, besides those of the last texts; of more, it keeps the more common half.
+REMEMBERED_WORDS = 200_000
+#: Words that are tokenised in one call; each takes about a kilobyte until the call's ids are read.
+WORDS_AT_ONCE = 4096
 #: Documents of one length are ranked within this many hash groups.
 RANK_GROUPS = 64
 
@@ -61,7 +63,9 @@ class WordTokenizer:
         for kind, members in ((_BLANK, BLANKS), (_LETTER, string.ascii_letters.encode()), (_MARK, marks)):
             kinds[list(members)] = kind
         self.kinds = kinds.tobytes()
-        self.forget()
+        # the ids of word i are ids[bounds[i]:bounds[i + 1]]; met[i] tells how many calls of encode had it
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds, self.met = np.zeros(0, "<u4"), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     @classmethod
     def at(cls, path: str) -> "WordTokenizer":
@@ -70,14 +74,27 @@ class WordTokenizer:
             cls._kept[path] = cls(path)
         return cls._kept[path]
 
-    def forget(self) -> None:
-        """Start afresh; the ids of word ``i`` are ``ids[bounds[i]:bounds[i + 1]]``."""
-        self.known: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+    def forget(self, most: int) -> None:
+        """Keep only the ``most`` words that were met most often."""
+        chosen = np.sort(np.argsort(-self.met, kind="stable")[:most])
+        words = list(self.known)
+        self.known = {words[i]: number for number, i in enumerate(chosen.tolist())}
+        self.ids, self.bounds = self.ids_of(chosen)
+        self.met = self.met[chosen]
+
+    def ids_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these known words in a row, and where those of each word begin, with the end."""
+        starts = self.bounds[word]
+        sizes = self.bounds[word + 1] - starts
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])], at
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4") for x in found]
+        found = []
+        for at in range(0, len(texts), WORDS_AT_ONCE):
+            some = self.tokenizer.encode_batch_fast(texts[at : at + WORDS_AT_ONCE], add_special_tokens=False)
+            found += [np.array(x.ids, dtype="<u4") for x in some]
+        return found
 
     def learn(self, words: list[str]) -> None:
         """Tokenise new words.  Words of letters only make one piece each, so many go in one call."""
@@ -99,6 +116,7 @@ class WordTokenizer:
         self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate(ids + found)
         self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64))
+        self.met = np.append(self.met, np.zeros(len(words), np.int32))
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all texts in a row, and the bounds of each text among them."""
@@ -124,16 +142,13 @@ class WordTokenizer:
         words, text_bounds = self.split(pa.array(texts, pa.large_string()))
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
+            self.forget(REMEMBERED_WORDS // 2)
         new = [w for w in distinct if w not in self.known]
         if new:
             self.learn(new)
         numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        word = numbers[words.indices.to_numpy()]
-        starts = self.bounds[word]
-        sizes = self.bounds[word + 1] - starts
-        at = np.concatenate([[0], np.cumsum(sizes)])  # where each word's ids begin among those of all texts
-        ids = self.ids[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
+        self.met[numbers] += 1
+        ids, at = self.ids_of(numbers[words.indices.to_numpy()])
         for start, end in pairwise(at[text_bounds].tolist()):
             yield ids[start:end].tobytes()
 
@@ -150,7 +165,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.at(tokenizer_path)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", BLOCK_BYTES):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):

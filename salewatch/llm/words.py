@@ -119,7 +119,10 @@ def split_words(text: pa.Array, lower: bool = False, separators: bytes = BLANKS)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``most`` text bytes, or one longer text."""
+    """Cut record batches so that each holds about ``most`` text bytes, or one longer text.
+
+    After each batch, Arrow gives the memory that it no longer uses back to the system, as an executor's other processes need it.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -131,3 +134,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 *
             to = max(at + 1, int(np.searchsorted(total, before + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from salewatch.session import checkpoint_root
 
 
-#: While a step is written, Spark deletes its shuffle files when it ends, rather than when the driver's JVM collects its
-#: plan, and hands rows to Python in batches of a few megabytes; whole texts would fill an executor's memory otherwise.
-_WHILE_WRITING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+#: Rows go to Python in batches of a few megabytes; whole texts would fill an executor's memory otherwise.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+#: While a step is written, Spark also deletes its shuffle files when it ends, rather than when the driver's JVM collects its plan.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **_SMALL_BATCHES}
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -22,6 +20,16 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let this session hand rows to Python in small batches from now on, unless it has a limit of its own.
+
+    For steps that return texts from Python and leave it to the caller to write them.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once and read it back.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from salewatch.llm import decontamination, licenses, lines, ngram_join, packing, phrases, quality, sharding, spotsigs, warc
 from salewatch.llm.components import connected_components
-from salewatch.llm.staging import shared_folder
+from salewatch.llm.staging import shared_folder, use_small_batches
 
 WORDS = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "en", "ir", "ol", "us")]
 COLUMNS = "doc_id long, text string, n long, shard int, state string, score string, component_id long"
@@ -312,6 +312,34 @@ def test_word_tokenizer_keeps_marks_and_special_tokens():
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
 
 
+def test_small_batches_unless_the_session_has_a_limit(spark):
+    session, name = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_batches(session)
+    assert session.conf.get(name) == "4m"
+    session.conf.set(name, "1m")
+    use_small_batches(session)
+    assert session.conf.get(name) == "1m"
+
+
+def test_word_tokenizer_remembers_common_words_only(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    own = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, given = own.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Recorder()
+    for i in range(20):
+        text = " ".join(["lantern", *(f"w{i}x{j}" for j in range(60)), "lantern"])
+        (ids,) = own.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(own.known) <= 100 + 61
+    assert sum("lantern" in words.split() for words in given) == 1
+
+
 def test_word_tokenizer_tokenises_a_word_once():
     own = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer, given = own.tokenizer, []
