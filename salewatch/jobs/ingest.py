Incremental merges: read the feed once, not twice for every batch

Symptom: incremental_order_ingest scanned the whole order feed again for each batch, so a longer feed meant more batches and more rows read for each of them.
Evidence: over 2.2 million orders it read 101.4 million rows; 40 scans went over the full feed: two for each of 19 batches, one for days written anew and one to find the arrival days.
Fix: rows that are still to be merged are stored by arrival day in one pass, and each batch reads only the folders of its own days. Merges of returns share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 1098 s, shuffle 4.58 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 19.23 -> 3.04 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4545 -> 4048 s, shuffle 28.01 -> 28.02 GB, spill 0.00 -> 0.00 GB, read 115.00 -> 17.71 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1333 -> 994 s, shuffle 4.55 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 19.04 -> 3.00 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from salewatch.jobs._paths import job_folder
 from salewatch.sources.keyed_table import KeyedTable, day_partition, range_partition
 from salewatch.sources.tables import SCHEMAS, ShopTables
-from salewatch.staging import staged
+from salewatch.staging import shared_folder, staged, subfolders
 
 # Return ids per stored partition; ids rise over time, so new returns land in
 # the newest ranges and a merge rewrites only those.
@@ -34,21 +35,21 @@ def return_table(spark: SparkSession, root: str) -> KeyedTable:
 def _batches(feed: DataFrame, ts: str, after: str | None, batch_days: int) -> list[DataFrame]:
     """Rows from ``after`` on cut into spans of ``batch_days`` arrival days, oldest first.
 
-    Only the distinct arrival days reach the driver; their number is bounded
-    by the length of the feed, not by its rows.
+    The feed is read once and stored by arrival day, so a batch reads its own days only.
+    A feed comes in arrival order, so few of these days are spread over many files.
     """
-    pending = feed if after is None else feed.where(F.col(ts) >= F.lit(after).cast("timestamp_ntz"))
-    days = sorted(r[0] for r in pending.select(F.col(ts).cast("date")).distinct().collect() if r[0] is not None)
+    spark, stored = feed.sparkSession, shared_folder(feed.sparkSession, "arrivals")
+    pending = feed.where(F.col(ts).isNotNull() if after is None else F.col(ts) >= F.lit(after).cast("timestamp_ntz"))
+    pending.withColumn("__day", F.col(ts).cast("date")).write.partitionBy("__day").parquet(stored)
+    folders = {date.fromisoformat(name.partition("=")[2]): os.path.join(stored, name) for name in subfolders(spark, stored)}
+    days = sorted(folders)
     batches = []
     i = 0
     while i < len(days):
-        first = days[i]
-        last = first + timedelta(days=batch_days)
+        start, last = i, days[i] + timedelta(days=batch_days)
         while i < len(days) and days[i] < last:
             i += 1
-        start = F.lit(first).cast("timestamp_ntz")
-        end = F.lit(last).cast("timestamp_ntz")
-        batches.append(pending.where((F.col(ts) >= start) & (F.col(ts) < end)))
+        batches.append(spark.read.schema(feed.schema).parquet(*[folders[day] for day in days[start:i]]))
     return batches
 
 

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salewatch.jobs import reference_sql
-from salewatch.jobs.ingest import incremental_order_ingest, merge_order_feed, merge_return_feed, return_feed_merge
+from salewatch.jobs.ingest import (
+    _batches,
+    incremental_order_ingest,
+    merge_order_feed,
+    merge_return_feed,
+    return_feed_merge,
+)
 from salewatch.jobs.outputs import write_order_facts, write_order_split
 from salewatch.jobs.report_run import bucketed_by_order, campaign_report_run, finished_reports
 from salewatch.jobs.tables import load_campaign_tables
@@ -114,6 +120,32 @@ def test_orders_that_arrive_at_the_last_merged_time_are_kept(spark, odd):
     assert merge_order_feed(spark, feed, root).read().count() == 2
 
 
+def _order(order_id, customer, arrived):
+    return (order_id, customer, 1, _at(1), _at(4), None, "Card", None, None, arrived)
+
+
+def test_each_batch_reads_only_its_own_days(spark):
+    days = [5, 6, 14, 5, 25, None]
+    feed = spark.createDataFrame([_order(i, i, day and _at(day)) for i, day in enumerate(days)], SCHEMAS["shop_orders"])
+    root = os.path.join(_fresh(), "feed")
+    feed.coalesce(1).write.parquet(root)
+    batches = _batches(spark.read.parquet(root), "loaded_at", None, 7)
+    assert [sorted(r.order_id for r in batch.collect()) for batch in batches] == [[0, 1, 3], [2], [4]]
+    files = [file for batch in batches for file in batch.inputFiles()]
+    assert len(files) == len(set(files))  # no file is read for two batches
+    later = _batches(spark.read.parquet(root), "loaded_at", "2024-09-14 12:00:00", 7)
+    assert [[r.order_id for r in batch.collect()] for batch in later] == [[2], [4]]
+
+
+def test_order_feed_with_gaps_and_repeats(spark):
+    rows = [_order(1, 7, _at(2)), _order(1, 8, _at(20)), _order(None, 9, _at(3)), _order(2, None, _at(3)), _order(2, None, _at(3))]
+    unloaded = _order(3, 7, None)  # it hasn't reached the feed
+    root = os.path.join(_fresh(), "orders")
+    assert merge_order_feed(spark, spark.createDataFrame([unloaded], SCHEMAS["shop_orders"]), root).read().isEmpty()
+    merged = merge_order_feed(spark, spark.createDataFrame([*rows, unloaded], SCHEMAS["shop_orders"]), root).read()
+    assert {tuple(r) for r in merged.collect()} == {*rows[1:4]} and merged.count() == 3
+
+
 def test_tables_in_memory_need_a_folder(spark, odd):
     t = ShopTables.resolve(spark, odd)
     frames = ShopTables(spark, frames={"order_returns": t.order_returns, "shop_orders": t.shop_orders})
