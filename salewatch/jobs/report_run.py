@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from salewatch.campaign import DEFAULT_CAMPAIGN, Campaign
 from salewatch.jobs._paths import job_folder, path_exists
 from salewatch.plans.catalog import CAMPAIGN_REPORTS
-from salewatch.sources.tables import ShopTables
+from salewatch.sources.tables import SharedTables, ShopTables
 
 _PROGRESS = T.StructType(
     [
@@ -99,7 +99,8 @@ def campaign_report_run(
     folder = _run_folder(window, _first_unfinished(spark, window))
     names = list(CAMPAIGN_REPORTS)
     with bucketed_by_order(spark, t) as stored, ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(lambda n: _write_report(spark, stored, folder, n, campaign), names))
+        shared = SharedTables(stored)
+        counts = list(pool.map(lambda n: _write_report(spark, shared, folder, n, campaign), names))
     result = spark.createDataFrame(list(zip(names, counts)), _PROGRESS)
     result.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "_finished"))
     return result

@@ -14,6 +14,7 @@ def priced_groups(
     by: Sequence[str] = (),
     how: str = "inner",
     attributes: Sequence[str] = ("product_type", "brand"),
+    weight: str | None = None,
 ) -> DataFrame:
     """Count fact rows per ``(by..., product_id)`` and attach product attributes.
 
@@ -23,10 +24,12 @@ def priced_groups(
     exact money total is recovered as ``amount = price * rows``.
 
     ``how='inner'`` keeps only facts whose product exists; ``how='left'``
-    keeps unknown and null products with a null price.
+    keeps unknown and null products with a null price.  ``weight`` names the
+    column that tells how many facts a row stands for, if not one.
     Output: ``by..., product_id, rows, attributes..., price, amount``.
     """
-    counted = facts.groupBy(*by, "product_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = facts.groupBy(*by, "product_id").agg(rows.alias("rows"))
     catalogue = products.select("product_id", *attributes, "price")
     joined = counted.join(catalogue, "product_id", how)
     return joined.withColumn("amount", F.col("price") * F.col("rows"))

@@ -13,16 +13,17 @@ from salewatch.functions.numeric import cents, millions, round_ratio
 from salewatch.operators.pricing import priced_groups
 from salewatch.operators.ranking import extremes, pareto_cut, top_n_with_ties
 from salewatch.operators.running import dense_ranks
-from salewatch.plans._common import MONEY, net_orders, with_period
+from salewatch.plans._common import MONEY, net_orders, net_orders_by_day, with_period
 from salewatch.sources.tables import ShopTables
 
 
 def _net_priced(t: ShopTables, campaign: Campaign | None, by: list[str]) -> DataFrame:
     """Net orders of known products, counted per (by..., product) with attributes and amount."""
-    net = net_orders(t.shop_orders, t.order_returns)
+    per_customer = "customer_id" in by
+    net = net_orders(t.shop_orders, t.order_returns) if per_customer else net_orders_by_day(t)
     if campaign is not None:
         net = with_period(net, campaign)
-    return priced_groups(net, t.products, by=by, how="inner")
+    return priced_groups(net, t.products, by=by, how="inner", weight=None if per_customer else "orders")
 
 
 def _sales_millions(priced: DataFrame, *keys) -> DataFrame:
@@ -72,10 +73,14 @@ def brand_extremes_by_type(spark: SparkSession, tables: ShopTables | str) -> Dat
 
 def _customer_product_sales(t: ShopTables) -> DataFrame:
     """Net amount per (customer, product name): small enough to meet the shoppers table."""
-    priced = _net_priced(t, None, ["customer_id"])
-    return priced.groupBy("customer_id", product_name().alias("product_name")).agg(
-        F.sum("amount").alias("amount")
-    )
+
+    def build() -> DataFrame:
+        priced = _net_priced(t, None, ["customer_id"])
+        return priced.groupBy("customer_id", product_name().alias("product_name")).agg(
+            F.sum("amount").alias("amount")
+        )
+
+    return t.once("net-sales-by-customer", build)
 
 
 def product_rank_by_gender(spark: SparkSession, tables: ShopTables | str) -> DataFrame:

@@ -18,7 +18,7 @@ from salewatch.operators.delivery import is_late
 from salewatch.operators.ranking import top_n_with_ties
 from salewatch.operators.returns import return_counts, with_return_counts
 from salewatch.operators.shares import share_of_total
-from salewatch.plans._common import count_rows, with_order_date, with_period, with_returned_flag
+from salewatch.plans._common import count_rows, order_day, with_order_date, with_period, with_returned_flag
 from salewatch.sources.tables import ShopTables
 
 NO_LONGER_NEEDED = "No Longer Needed"
@@ -30,6 +30,12 @@ def _return_pairs(t: ShopTables, *by: str, returns: DataFrame | None = None) ->
     return t.shop_orders.join(counts, "order_id").withColumnRenamed("return_count", "pairs")
 
 
+def _reason_pairs(t: ShopTables) -> DataFrame:
+    """Order time (exact to the day), product and return reason, with the ``pairs`` that a row stands for."""
+    pairs = _return_pairs(t, "return_reason")
+    return t.summed("returns-by-reason", pairs, [order_day(), "return_reason", "product_id"], "pairs")
+
+
 def return_loss_by_period(
     spark: SparkSession, tables: ShopTables | str, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
@@ -62,7 +68,7 @@ def return_reason_share(
 ) -> DataFrame:
     """Each (period, reason) as a percent of all returns, sorted by period label."""
     t = ShopTables.resolve(spark, tables)
-    pairs = with_period(_return_pairs(t, "return_reason"), campaign)
+    pairs = with_period(_reason_pairs(t), campaign)
     counts = pairs.groupBy("timing", "return_reason").agg(F.sum("pairs").alias("n"))
     return (
         share_of_total(counts, "n")
@@ -76,7 +82,7 @@ def top_products_by_return_reason(
 ) -> DataFrame:
     """Top product names by number of returns for each reason, ties kept."""
     t = ShopTables.resolve(spark, tables)
-    per_product = _return_pairs(t, "return_reason").groupBy("return_reason", "product_id").agg(
+    per_product = _reason_pairs(t).groupBy("return_reason", "product_id").agg(
         F.sum("pairs").alias("n")
     )
     named = per_product.join(t.products.select("product_id", "product_type", "brand"), "product_id")
@@ -96,7 +102,7 @@ def top_return_reasons_by_period(
 ) -> DataFrame:
     """Top return reasons per period among orders of known products, ties kept."""
     t = ShopTables.resolve(spark, tables)
-    pairs = with_period(_return_pairs(t, "return_reason"), campaign)
+    pairs = with_period(_reason_pairs(t), campaign)
     per_product = pairs.groupBy("timing", "return_reason", "product_id").agg(
         F.sum("pairs").alias("n")
     )
@@ -130,17 +136,21 @@ def late_returns_for_reason(
 
 
 def _pincode_returns(t: ShopTables, campaign: Campaign) -> DataFrame:
-    pairs = with_period(_return_pairs(t), campaign)
+    """Returns per period and delivery postal code, with their summed days to delivery and days late."""
     w = F.col("pairs")
     delivery = whole_days("order_timestamp", "actual_delivery_timestamp")
     delay = whole_days("expected_delivery_timestamp", "actual_delivery_timestamp")
-    return pairs.groupBy("timing", "pincode").agg(
-        F.sum(w).alias("returned_orders"),
-        F.sum(delivery * w).alias("dd_sum"),
-        F.sum(F.when(delivery.isNotNull(), w)).alias("dd_n"),
-        F.sum(delay * w).alias("dl_sum"),
-        F.sum(F.when(delay.isNotNull(), w)).alias("dl_n"),
-    )
+
+    def build() -> DataFrame:
+        return with_period(_return_pairs(t), campaign).groupBy("timing", "pincode").agg(
+            F.sum(w).alias("returned_orders"),
+            F.sum(delivery * w).alias("dd_sum"),
+            F.sum(F.when(delivery.isNotNull(), w)).alias("dd_n"),
+            F.sum(delay * w).alias("dl_sum"),
+            F.sum(F.when(delay.isNotNull(), w)).alias("dl_n"),
+        )
+
+    return t.once(f"returns-by-pincode-{campaign.tag()}", build)
 
 
 def top_return_pincodes_by_period(
@@ -151,9 +161,7 @@ def top_return_pincodes_by_period(
 ) -> DataFrame:
     """Top delivery postal codes by returns in each period, ties kept."""
     t = ShopTables.resolve(spark, tables)
-    counts = _return_pairs(t).transform(lambda df: with_period(df, campaign)).groupBy(
-        "timing", "pincode"
-    ).agg(F.sum("pairs").alias("returned_orders"))
+    counts = _pincode_returns(t, campaign).select("timing", "pincode", "returned_orders")
     return top_n_with_ties(counts, "returned_orders", top, by=["timing"]).select(
         "timing", "pincode", F.col("returned_orders").cast("bigint")
     )

@@ -22,6 +22,8 @@ from salewatch.plans._common import (
     MONEY,
     count_rows,
     net_orders,
+    net_orders_by_day,
+    orders_by_hour,
     with_order_date,
     with_period,
     with_returned_flag,
@@ -30,9 +32,9 @@ from salewatch.sources.tables import ShopTables
 
 
 def _period_days(orders: DataFrame, campaign: Campaign, *by: str) -> DataFrame:
-    """Rows per (by..., timing, order_date): the daily grain most period reports start from."""
+    """``orders`` per (by..., timing, order_date): the daily grain most period reports start from."""
     dated = with_order_date(with_period(orders, campaign))
-    return dated.groupBy(*by, "timing", "order_date").agg(count_rows())
+    return dated.groupBy(*by, "timing", "order_date").agg(count_rows(weight="orders"))
 
 
 def orders_by_period(
@@ -40,7 +42,7 @@ def orders_by_period(
 ) -> DataFrame:
     """Orders, active days and orders per active day in each period (returns included)."""
     t = ShopTables.resolve(spark, tables)
-    daily = _period_days(t.shop_orders, campaign)
+    daily = _period_days(orders_by_hour(t), campaign)
     return per_active_day(daily, ["timing"], "n").select(
         "timing",
         F.col("active_days").cast("bigint").alias("days_count"),
@@ -57,8 +59,8 @@ def net_sales_by_period(
     Orders of unknown products still form their period but add no value.
     """
     t = ShopTables.resolve(spark, tables)
-    net = with_period(net_orders(t.shop_orders, t.order_returns), campaign)
-    priced = priced_groups(net, t.products, by=["timing"], how="left", attributes=())
+    net = with_period(net_orders_by_day(t), campaign)
+    priced = priced_groups(net, t.products, by=["timing"], how="left", attributes=(), weight="orders")
     return priced.groupBy("timing").agg(F.sum("amount").cast(MONEY).alias("total_sales"))
 
 
@@ -67,8 +69,10 @@ def net_sales_per_day_by_period(
 ) -> DataFrame:
     """Net sales per period and per active net-sales day, in millions."""
     t = ShopTables.resolve(spark, tables)
-    net = with_order_date(with_period(net_orders(t.shop_orders, t.order_returns), campaign))
-    priced = priced_groups(net, t.products, by=["timing", "order_date"], how="left", attributes=())
+    net = with_order_date(with_period(net_orders_by_day(t), campaign))
+    priced = priced_groups(
+        net, t.products, by=["timing", "order_date"], how="left", attributes=(), weight="orders"
+    )
     daily = priced.groupBy("timing", "order_date").agg(F.sum("amount").alias("s"))
     per = per_active_day(daily, ["timing"], cents("s"), places=2, unit=100_000_000)
     return per.select(
@@ -86,9 +90,9 @@ def peak_hours_by_period(
 ) -> DataFrame:
     """The busiest hours of day by order count in each period, ties kept."""
     t = ShopTables.resolve(spark, tables)
-    hourly = with_period(t.shop_orders, campaign).groupBy(
+    hourly = with_period(orders_by_hour(t), campaign).groupBy(
         "timing", F.hour("order_timestamp").alias("hour_no")
-    ).agg(count_rows("total_orders"))
+    ).agg(count_rows("total_orders", weight="orders"))
     return top_n_with_ties(hourly, "total_orders", top, by=["timing"]).select(
         "timing", "hour_no", F.col("total_orders").cast("bigint")
     )
@@ -99,7 +103,7 @@ def payment_daily_orders_pivot(
 ) -> DataFrame:
     """Orders per active day for each payment method, one column per period."""
     t = ShopTables.resolve(spark, tables)
-    daily = _period_days(t.shop_orders, campaign, "payment_method")
+    daily = _period_days(orders_by_hour(t), campaign, "payment_method")
     per = per_active_day(daily, ["payment_method", "timing"], "n")
     wide = pivot_fixed(per, ["payment_method"], "timing", list(campaign.labels), "per_day")
     return wide.select("payment_method", *[F.col(c).cast("bigint") for c in campaign.labels])
@@ -112,7 +116,7 @@ def weekly_orders(spark: SparkSession, tables: ShopTables | str) -> DataFrame:
     the outer join is between two tables bounded by the number of days.
     """
     t = ShopTables.resolve(spark, tables)
-    daily = with_order_date(t.shop_orders).groupBy("order_date").agg(count_rows())
+    daily = with_order_date(orders_by_hour(t)).groupBy("order_date").agg(count_rows(weight="orders"))
     placed = daily_counts_on_calendar(t.calendar_days, daily, "order_date")
     return (
         placed.groupBy("week_no")

@@ -10,10 +10,15 @@ so Catalyst can still prune the scan down to what a report uses.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salewatch.staging import shared_folder
+
 _ID = T.LongType()
 _TS = T.TimestampNTZType()
 _STR = T.StringType()
@@ -119,6 +124,14 @@ class ShopTables:
         """The same tables, with those in ``frames`` in place of their own."""
         return ShopTables(self.spark, self.root, {**self._frames, **frames})
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` returns.  Several reports start from it, so :class:`SharedTables` compute it only once."""
+        return build()
+
+    def summed(self, name: str, rows: DataFrame, by: Sequence[Column | str], weight: str) -> DataFrame:
+        """``rows`` for reports that only add up ``weight``.  :class:`SharedTables` sum it per ``by`` once."""
+        return rows
+
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
@@ -155,3 +168,23 @@ class ShopTables:
     @property
     def postal_areas(self) -> DataFrame:
         return self.table("postal_areas")
+
+
+class SharedTables(ShopTables):
+    """The same tables for a run of many reports: what several of them start from is computed and stored once."""
+
+    def __init__(self, tables: ShopTables) -> None:
+        super().__init__(tables.spark, tables.root, tables._frames)
+        self._stored: dict[str, DataFrame] = {}
+        self._lock = RLock()  # reports run in several threads
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if name not in self._stored:
+                built, path = build(), shared_folder(self.spark, name)
+                built.write.parquet(path)
+                self._stored[name] = self.spark.read.schema(built.schema).parquet(path)
+            return self._stored[name]
+
+    def summed(self, name: str, rows: DataFrame, by: Sequence[Column | str], weight: str) -> DataFrame:
+        return self.once(name, lambda: rows.groupBy(*by).agg(F.sum(weight).alias(weight)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from salewatch.jobs.report_run import bucketed_by_order, campaign_report_run, fi
 from salewatch.jobs.tables import load_campaign_tables
 from salewatch.plans.catalog import CAMPAIGN_REPORTS
 from salewatch.plans.customers import order_facts
-from salewatch.sources.tables import SCHEMAS, SchemaMismatch, ShopTables, read_table
+from salewatch.sources.tables import SCHEMAS, SchemaMismatch, SharedTables, ShopTables, read_table
 
 from .compare import assert_same, duck_connection, duck_rows, spark_rows
 
@@ -202,3 +203,35 @@ def test_reports_relate_orders_to_returns_without_a_shuffle(spark, odd):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert {r.name for r in spark.catalog.listTables()} == before
+
+
+def test_reports_of_one_run_share_what_they_start_from(spark):
+    products = [(1, "Shirt", "A", Decimal("10.00")), (2, "Shoe", "B", Decimal("20.50")), (3, None, None, None)]
+    placed = [_at(2), _at(10), datetime(2024, 9, 10, 12, 30), datetime(2024, 9, 10, 13), None, _at(25), _at(25)]
+    orders = [
+        (i, i % 3, [1, 2, 3, None, 9][i % 5], at, _at(11), at and _at(12), [None, "Card"][i % 2], "P", "1000", _at(26))
+        for i, at in enumerate(placed)
+    ]
+    rows = {
+        "products": products,
+        "shop_orders": [*orders, orders[1], (None, None, 1, _at(3), _at(4), None, "Card", None, None, _at(4))],
+        "order_returns": [(1, 1, "Defective", _at(14)), (2, 1, "Defective", _at(15)), (3, 4, None, None), (4, 99, "Size", None)],
+        "shoppers": [(0, "F", 30, "1000"), (1, None, None, None)],
+        "calendar_days": [("09/10/2024",), ("no day",)],
+    }
+    folder = _fresh()
+    for name, found in rows.items():
+        spark.createDataFrame(found, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    tables = ShopTables(spark, folder)
+    shared = SharedTables(tables)
+    groups = [
+        ["orders_by_period", "peak_hours_by_period", "payment_daily_orders_pivot", "weekly_orders"],
+        ["net_sales_by_period", "net_sales_per_day_by_period", "top_products_by_period", "top_brands_by_type"],
+        ["product_extremes_by_age", "product_rank_by_gender"],
+        ["return_reason_share", "top_products_by_return_reason", "top_return_reasons_by_period"],
+        ["top_return_pincodes_by_period", "return_hotspot_delivery_times"],
+    ]
+    for name in sum(groups, []):
+        report = CAMPAIGN_REPORTS[name](spark, shared)
+        assert_same(spark_rows(report), spark_rows(CAMPAIGN_REPORTS[name](spark, tables)), None)
+        assert not [file for file in report.inputFiles() if "shop_orders" in file], name
